@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uriage.operators import analytics as A
+from uriage.operators import coverage as C
 from uriage.operators import reports
+from uriage.operators import sketches as S
 from uriage.plans import sales as steps
-from uriage.plans.core_jobs import enriched_sales
+from uriage.plans.core_jobs import CLEAN_SALES_SQL_CTE, enriched_sales
 from uriage.sources.tables import read_sales_tables, read_table
 
 
@@ -123,3 +125,51 @@ def age_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def median_age_by_prefecture(spark: SparkSession, folder: str) -> DataFrame:
     return A.median_age_by_prefecture(read_table(spark, folder, "customers"))
+
+
+def customers_without_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return C.customers_without_sales(read_table(spark, folder, "customers"), cleaned_sales(spark, folder))
+
+
+def products_never_sold(spark: SparkSession, folder: str) -> DataFrame:
+    return C.products_never_sold(read_table(spark, folder, "products"), cleaned_sales(spark, folder))
+
+
+def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_distinct_customers_per_day(cleaned_sales(spark, folder))
+
+
+def approx_amount_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return S.approx_amount_quantiles(enriched_sales(spark, folder))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return S.heavy_hitters(cleaned_sales(spark, folder), "product_id", 0.01)
+
+
+def stratified_sale_sample(spark: SparkSession, folder: str, seed: int = 17) -> DataFrame:
+    sample = S.stratified_sample(enriched_sales(spark, folder), 0.01, seed)
+    return sample.select("sale_id", "customer_id", "product_id", "category", "total_amount")
+
+
+# Reference SQL (DuckDB dialect) over views customers, products and purchases.
+CUSTOMERS_WITHOUT_SALES_SQL = "WITH " + CLEAN_SALES_SQL_CTE + """
+SELECT c.customer_id,
+       min(TRY_CAST(replace(c.registered_at, '/', '-') AS TIMESTAMP)) AS registered_at,
+       count(*) AS rows
+FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM clean k WHERE k.customer_id IS NOT DISTINCT FROM c.customer_id)
+GROUP BY c.customer_id"""
+
+PRODUCTS_NEVER_SOLD_SQL = "WITH " + CLEAN_SALES_SQL_CTE + """,
+unused AS (
+    SELECT p.* FROM products p
+    WHERE NOT EXISTS (SELECT 1 FROM clean k WHERE k.product_id IS NOT DISTINCT FROM p.product_id)
+),
+ranked AS (
+    SELECT product_id, category, unit_price,
+           row_number() OVER (PARTITION BY product_id ORDER BY unit_price DESC NULLS LAST, category ASC NULLS LAST) AS rn,
+           bool_or(unit_price IS NOT NULL) OVER (PARTITION BY product_id) AS has_price
+    FROM unused
+)
+SELECT product_id, category, CAST(unit_price AS BIGINT) AS unit_price, has_price FROM ranked WHERE rn = 1"""
