@@ -1,0 +1,59 @@
+"""A keyed table that a stream rewrites once per micro-batch, exactly once.
+
+Micro-batch ``n`` writes the whole new table to ``<path>/v=<n>`` from the
+latest version written by an earlier batch, so re-running a batch after a
+failure rewrites the same folder from the same input and changes nothing.
+A version counts once Spark's ``_SUCCESS`` marker is in its folder; readers
+always take the highest such version. The file system is reached through
+Hadoop's ``FileSystem`` API, so the same code works on HDFS, object stores
+and local disks.
+
+Rewriting the table each batch costs a pass over the table, which is small
+for per-day and per-customer summaries; a table format with ``MERGE`` can
+replace this class where only touched files should be rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+PREFIX = "v="
+MARKER = "_SUCCESS"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith(PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+                found.append(int(name[len(PREFIX):]))
+        return sorted(found)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/{PREFIX}{version:012d}"
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The latest committed version (below ``before`` when given), or None if there is none."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(self.version_path(vs[-1])) if vs else None
+
+    def commit(self, version: int, build: Callable[[DataFrame | None], DataFrame]) -> None:
+        """Write ``build(previous)`` as ``version``; the same version written twice gives the same table."""
+        previous = self.read(before=version)
+        build(previous).write.mode("overwrite").parquet(self.version_path(version))
