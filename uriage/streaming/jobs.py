@@ -126,14 +126,17 @@ def stream_landing_drops(
     outcomes, checkpoint = f"{out}/outcomes", f"{out}/checkpoint"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        files, enriched, failures = landing_jobs.clean_drops(landing.landing_lines(batch))
-        enriched = enriched.persist()
-        result = landing_jobs.drop_outcomes(files, enriched, failures).persist()
-        ok = result.filter(F.col("status") == "ok").select("drop_id")
-        landing_jobs.write_drop_outputs(enriched.join(ok, "drop_id", "left_semi"), f"{out}/outputs")
-        S.append_batch_folder(result, outcomes, batch_id)
-        enriched.unpersist()
-        result.unpersist()
+        # The drops' lines are staged first: the per-drop job reads them many
+        # times, and a stored table keeps that plan off the stream's source.
+        staged = f"{out}/staged/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(staged)
+        lines = spark.read.parquet(staged)
+        files, enriched, failures = landing_jobs.clean_drops(landing.landing_lines(lines))
+        enriched.write.mode("overwrite").parquet(f"{staged}-enriched")
+        stored = spark.read.parquet(f"{staged}-enriched")
+        S.append_batch_folder(landing_jobs.drop_outcomes(files, stored, failures), outcomes, batch_id)
+        ok = spark.read.parquet(f"{outcomes}/batch={batch_id}").filter(F.col("status") == "ok").select("drop_id")
+        landing_jobs.write_drop_outputs(stored.join(ok, "drop_id", "left_semi"), f"{out}/outputs")
         if stop_in_batch is not None and batch_id == stop_in_batch:
             raise S.StopRequested(f"stopped in batch {batch_id}")
 
