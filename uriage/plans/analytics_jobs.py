@@ -6,15 +6,20 @@ sales job does, and returns one analysis as a DataFrame.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uriage.operators import analytics as A
+from uriage.operators import baskets as B
+from uriage.operators import identity as I
 from uriage.operators import coverage as C
 from uriage.operators import reports
 from uriage.operators import sketches as S
 from uriage.plans import sales as steps
 from uriage.plans.core_jobs import CLEAN_SALES_SQL_CTE, ENRICHED_SALES_SQL_CTE, enriched_sales
+from uriage.sources.scratch import ensure_checkpoint_dir
 from uriage.sources.tables import read_sales_tables, read_table
 
 
@@ -192,3 +197,40 @@ SELECT sale_day, count(*) FILTER (WHERE NOT late) AS sale_count,
        CAST(sum(total_amount) FILTER (WHERE NOT late) AS BIGINT) AS total_amount,
        count(*) FILTER (WHERE late) AS late_rows
 FROM j GROUP BY sale_day HAVING count(*) FILTER (WHERE NOT late) > 0"""
+
+
+def _basket_table(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    ensure_checkpoint_dir(spark)
+    table = B.baskets(cleaned_sales(spark, folder)).checkpoint()
+    return table, table.count()
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    table, n = _basket_table(spark, folder)
+    return B.frequent_itemsets(table, max(20, math.ceil(0.0005 * n)), n)
+
+
+def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    table, n = _basket_table(spark, folder)
+    return B.frequent_pairs(B.frequent_itemsets(table, max(20, math.ceil(0.001 * n)), n), n)
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return I.identity_clusters(read_table(spark, folder, "customers"))
+
+FREQUENT_PRODUCT_PAIRS_SQL = "WITH " + CLEAN_SALES_SQL_CTE + """,
+b AS (
+    SELECT DISTINCT customer_id, CAST(sale_date AS DATE) AS d, product_id FROM clean WHERE product_id IS NOT NULL
+),
+nb AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, d FROM b)),
+single AS (SELECT product_id, count(*) AS s FROM b GROUP BY 1),
+pair AS (
+    SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS support
+    FROM b x JOIN b y ON x.customer_id IS NOT DISTINCT FROM y.customer_id AND x.d = y.d AND x.product_id < y.product_id
+    GROUP BY 1, 2
+)
+SELECT p.product_a, p.product_b, p.support, sa.s AS support_a, sb.s AS support_b,
+       CAST(p.support AS DOUBLE) * nb.n / (sa.s * sb.s) AS lift
+FROM pair p, nb, single sa, single sb
+WHERE sa.product_id = p.product_a AND sb.product_id = p.product_b
+  AND p.support >= greatest(20, ceil(0.001 * nb.n))"""
