@@ -15,7 +15,9 @@ from uriage.operators import analytics as A
 from uriage.operators import baskets as B
 from uriage.operators import identity as I
 from uriage.operators import coverage as C
+from uriage.operators import forecasting as FC
 from uriage.operators import reports
+from uriage.operators import segments as SG
 from uriage.operators import sketches as S
 from uriage.plans import sales as steps
 from uriage.plans.core_jobs import CLEAN_SALES_SQL_CTE, ENRICHED_SALES_SQL_CTE, enriched_sales
@@ -234,3 +236,16 @@ SELECT p.product_a, p.product_b, p.support, sa.s AS support_a, sb.s AS support_b
 FROM pair p, nb, single sa, single sb
 WHERE sa.product_id = p.product_a AND sb.product_id = p.product_b
   AND p.support >= greatest(20, ceil(0.001 * nb.n))"""
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    train, _, _ = FC.split_by_last_days(cleaned_sales(spark, folder), 30)
+    return FC.recommend_products(train, 10)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return FC.seasonal_average_forecast(FC.daily_category_revenue(enriched_sales(spark, folder)), horizon=28, weeks=8)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return SG.customer_segments(A.customer_rfm(enriched_sales(spark, folder)))
