@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uriage.functions.values import calendar_day
+from uriage.sources.scratch import ensure_checkpoint_dir
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -49,18 +50,14 @@ def heavy_hitters(clean: DataFrame, key: str = "product_id", min_share: float =
     """Keys holding at least ``min_share`` of all rows, with their line counts.
 
     One scan: per-key counters are combined map-side (memory bounded by the
-    distinct keys of a partition, spilled by the hash aggregate if needed), and
-    the total is the sum of those counters, so the rows are read once.
+    distinct keys of a partition, spilled by the hash aggregate if needed) and
+    stored once in the checkpoint folder; the total is the sum of those
+    counters, so the rows themselves are read a single time.
     """
-    counts = clean.groupBy(key).agg(F.count(F.lit(1)).alias("est_lines"))
-    total = counts.agg(F.sum("est_lines").alias("_n")).withColumn("_one", F.lit(1))
-    # ``total`` is one row: the equi-join on a constant broadcasts that single row.
-    return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .filter(F.col("est_lines") >= F.lit(min_share) * F.col("_n"))
-        .select(key, F.col("est_lines").cast("long"))
-    )
+    ensure_checkpoint_dir(clean.sparkSession)
+    counts = clean.groupBy(key).agg(F.count(F.lit(1)).alias("est_lines")).checkpoint()
+    total = counts.agg(F.sum("est_lines")).first()[0] or 0
+    return counts.filter(F.col("est_lines") >= F.lit(min_share * total)).select(key, F.col("est_lines").cast("long"))
 
 
 def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
