@@ -55,11 +55,16 @@ def run_until_caught_up(stream: DataFrame, on_batch: BatchFn, checkpoint: str) -
     errors: list[BaseException] = []
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
+        # A batch is read more than once (validation, then the write), so it
+        # is cached for the duration of the batch only.
+        batch.persist()
         try:
             on_batch(batch, batch_id)
         except BaseException as exc:
             errors.append(exc)
             raise
+        finally:
+            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(guarded)
