@@ -27,7 +27,6 @@ from pyspark.errors import StreamingQueryException
 
 from uriage.functions.values import calendar_day
 from uriage.operators import audit
-from uriage.operators.versions import latest_versions
 from uriage.plans import sales as steps
 from uriage.streaming.versioned import VersionedTable
 
