@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from uriage.functions.values import round_half_even
 from uriage.operators.joins import keyed_join
 from uriage.operators.ordering import with_position
+from uriage.sources.scratch import ensure_checkpoint_dir
 
 
 def _day(c: str = "sale_date") -> Column:
@@ -34,8 +35,11 @@ def calendar_daily_sales(enriched: DataFrame) -> DataFrame:
     """Per calendar day from the first to the last sale day: sale_count, total_quantity, total_amount.
 
     Days without sales are present with zeros. The calendar is generated from
-    one (min, max) row, so its size is the date span, not the data size.
+    one (min, max) row, so its size is the date span, not the data size. The
+    per-day totals (one row per day) are stored in the checkpoint folder, so
+    the sales are aggregated once for both the span and the totals.
     """
+    ensure_checkpoint_dir(enriched.sparkSession)
     daily = (
         enriched.withColumn("sale_day", _day())
         .filter(F.col("sale_day").isNotNull())
@@ -45,6 +49,7 @@ def calendar_daily_sales(enriched: DataFrame) -> DataFrame:
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("total_quantity"),
             F.coalesce(F.sum("total_amount"), F.lit(0)).cast("long").alias("total_amount"),
         )
+        .checkpoint()
     )
     span = daily.agg(F.min("sale_day").alias("lo"), F.max("sale_day").alias("hi")).filter(F.col("lo").isNotNull())
     days = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("sale_day"))
