@@ -187,12 +187,15 @@ def customer_rfm(enriched: DataFrame) -> DataFrame:
         F.count_distinct("sale_id").alias("frequency"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("long").alias("monetary"),
     )
+    # One row per customer, read by three rankings and a count: stored once
+    # so the sales are aggregated a single time whatever the plan reuses.
+    ensure_checkpoint_dir(enriched.sparkSession)
     per = per.select(
         "customer_id",
         F.datediff(as_of, F.col("_last")).cast("int").alias("recency_days"),
         F.col("frequency").cast("long"),
         "monetary",
-    )
+    ).checkpoint()
     n = per.select(F.count(F.lit(1))).scalar()
     m = with_position(per, [F.asc("monetary"), F.asc("customer_id")], position="_pm")
     f = with_position(per.select("customer_id", "frequency"), [F.asc("frequency"), F.asc("customer_id")], position="_pf")
