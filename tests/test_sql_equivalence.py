@@ -35,6 +35,10 @@ PAIRS = {
     "left_join_products": (core_jobs.left_join_products, core_jobs.LEFT_JOIN_PRODUCTS_SQL),
     "customers_without_sales": (analytics_jobs.customers_without_sales, analytics_jobs.CUSTOMERS_WITHOUT_SALES_SQL),
     "products_never_sold": (analytics_jobs.products_never_sold, analytics_jobs.PRODUCTS_NEVER_SOLD_SQL),
+    "late_line_share_by_category": (
+        analytics_jobs.late_line_share_by_category,
+        analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
+    ),
 }
 
 # Jobs that price sale lines: the odd tables hold kept sales whose product has no
@@ -44,6 +48,7 @@ RAISES_ON_ODD = {
     "category_summary",
     "customer_summary",
     "daily_sales",
+    "late_line_share_by_category",
     "line_amount",
     "merge_and_enrich",
     "round_half_even",

@@ -312,6 +312,35 @@ def discount_impact_by_category(enriched: DataFrame) -> DataFrame:
     )
 
 
+def late_line_share_by_category(enriched: DataFrame, allowance_days: int = 3) -> DataFrame:
+    """Per category: sale lines, lines received more than ``allowance_days``
+    days after their sale day, their share, and the longest delay in days.
+
+    Sizes the lateness allowance of an event-time report: a category whose
+    late share is high loses that share of its lines to a watermark of
+    ``allowance_days``. One partial aggregate per task, one shuffle on the
+    category.
+    """
+    delay = F.datediff(F.to_date("received_at"), F.to_date("sale_date"))
+    g = (
+        enriched.filter(F.col("category").isNotNull() & F.col("sale_date").isNotNull())
+        .withColumn("_delay", delay)
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("_delay") > allowance_days).alias("late_lines"),
+            F.max("_delay").alias("max_delay_days"),
+        )
+    )
+    return g.select(
+        "category",
+        F.col("lines").cast("long"),
+        F.col("late_lines").cast("long"),
+        (F.col("late_lines") / F.col("lines")).cast("double").alias("late_share"),
+        F.col("max_delay_days").cast("int"),
+    )
+
+
 def amount_bucket(c: Column) -> Column:
     """'negative', 'zero', '1-10', '10-100', ..., '1000000-10000000' or '10000000+'."""
     expr = F.when(c < 0, F.lit("negative")).when(c == 0, F.lit("zero"))

@@ -86,6 +86,10 @@ def discount_impact_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return A.discount_impact_by_category(enriched_sales(spark, folder))
 
 
+def late_line_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return A.late_line_share_by_category(enriched_sales(spark, folder), allowance_days=3)
+
+
 def amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return A.amount_histogram(enriched_sales(spark, folder))
 
@@ -182,6 +186,17 @@ ranked AS (
 SELECT product_id, category, CAST(unit_price AS BIGINT) AS unit_price, has_price FROM ranked WHERE rn = 1"""
 
 
+LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+delays AS (
+    SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
+    FROM enriched WHERE category IS NOT NULL AND sale_date IS NOT NULL
+)
+SELECT category, count(*) AS lines, count(*) FILTER (WHERE delay > 3) AS late_lines,
+       CAST(count(*) FILTER (WHERE delay > 3) AS DOUBLE) / count(*) AS late_share,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM delays GROUP BY category"""
+
+
 def watermarked_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return A.watermarked_daily_sales(enriched_sales(spark, folder), lateness_days=7)
 
