@@ -35,6 +35,16 @@ PAIRS = {
     "left_join_products": (core_jobs.left_join_products, core_jobs.LEFT_JOIN_PRODUCTS_SQL),
     "customers_without_sales": (analytics_jobs.customers_without_sales, analytics_jobs.CUSTOMERS_WITHOUT_SALES_SQL),
     "products_never_sold": (analytics_jobs.products_never_sold, analytics_jobs.PRODUCTS_NEVER_SOLD_SQL),
+    "distinct_customers_per_day": (
+        analytics_jobs.distinct_customers_per_day,
+        analytics_jobs.DISTINCT_CUSTOMERS_PER_DAY_SQL,
+    ),
+    "prefecture_sales": (analytics_jobs.prefecture_sales, analytics_jobs.PREFECTURE_SALES_SQL),
+    "age_band_revenue": (analytics_jobs.age_band_revenue, analytics_jobs.AGE_BAND_REVENUE_SQL),
+    "revenue_share_by_category": (
+        analytics_jobs.revenue_share_by_category,
+        analytics_jobs.REVENUE_SHARE_BY_CATEGORY_SQL,
+    ),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
@@ -44,6 +54,7 @@ PAIRS = {
 # Jobs that price sale lines: the odd tables hold kept sales whose product has no
 # price, and pricing such a line must fail with ValueError rather than yield NULL.
 RAISES_ON_ODD = {
+    "age_band_revenue",
     "aggregate_reports",
     "category_summary",
     "customer_summary",
@@ -51,6 +62,8 @@ RAISES_ON_ODD = {
     "late_line_share_by_category",
     "line_amount",
     "merge_and_enrich",
+    "prefecture_sales",
+    "revenue_share_by_category",
     "round_half_even",
     "sort_by_amount_desc",
     "sort_by_date_asc",

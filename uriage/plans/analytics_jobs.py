@@ -20,7 +20,12 @@ from uriage.operators import reports
 from uriage.operators import segments as SG
 from uriage.operators import sketches as S
 from uriage.plans import sales as steps
-from uriage.plans.core_jobs import CLEAN_SALES_SQL_CTE, ENRICHED_SALES_SQL_CTE, enriched_sales
+from uriage.plans.core_jobs import (
+    CLEAN_SALES_SQL_CTE,
+    CUSTOMER_MEDIAN_AGE_SQL_CTE,
+    ENRICHED_SALES_SQL_CTE,
+    enriched_sales,
+)
 from uriage.sources.scratch import ensure_checkpoint_dir
 from uriage.sources.tables import read_sales_tables, read_table
 
@@ -186,6 +191,46 @@ ranked AS (
 SELECT product_id, category, CAST(unit_price AS BIGINT) AS unit_price, has_price FROM ranked WHERE rn = 1"""
 
 
+DISTINCT_CUSTOMERS_PER_DAY_SQL = "WITH " + CLEAN_SALES_SQL_CTE + """
+SELECT CAST(sale_date AS DATE) AS sale_day, count(DISTINCT customer_id) AS buyers, count(*) AS sales,
+       count(DISTINCT sale_id) AS distinct_sales
+FROM clean WHERE sale_date IS NOT NULL GROUP BY 1"""
+
+PREFECTURE_SALES_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """
+SELECT prefecture, count(*) AS sale_count, count(DISTINCT customer_id) AS buyers,
+       CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount, CAST(avg(total_amount) AS BIGINT) AS avg_amount
+FROM enriched WHERE prefecture IS NOT NULL GROUP BY prefecture"""
+
+AGE_BAND_REVENUE_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + ", " + CUSTOMER_MEDIAN_AGE_SQL_CTE + """,
+ages AS (
+    SELECT customer_id, CAST(trunc(coalesce(CASE WHEN isnan(age) THEN NULL ELSE age END, m.median_age)) AS BIGINT) AS age
+    FROM customers, m
+),
+j AS (
+    SELECT e.customer_id, e.total_amount, a.age FROM enriched e
+    JOIN ages a ON e.customer_id IS NOT DISTINCT FROM a.customer_id WHERE a.age IS NOT NULL
+)
+SELECT CASE WHEN age < 0 THEN 'invalid' WHEN age >= 100 THEN '100+'
+            ELSE CAST(age // 10 * 10 AS VARCHAR) || '-' || CAST(age // 10 * 10 + 9 AS VARCHAR) END AS age_band,
+       count(*) AS sales, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+FROM j GROUP BY 1"""
+
+REVENUE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+cs AS (
+    SELECT category, CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+    FROM enriched WHERE category IS NOT NULL GROUP BY category
+),
+s AS (
+    SELECT category, total_amount, CAST(total_amount AS DOUBLE) / sum(total_amount) OVER () AS share,
+           CAST(row_number() OVER (ORDER BY total_amount DESC, category ASC) AS INTEGER) AS rank
+    FROM cs
+)
+SELECT category, total_amount, share, rank,
+       sum(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
+FROM s"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
