@@ -45,6 +45,16 @@ PAIRS = {
         analytics_jobs.revenue_share_by_category,
         analytics_jobs.REVENUE_SHARE_BY_CATEGORY_SQL,
     ),
+    "amount_histogram": (analytics_jobs.amount_histogram, analytics_jobs.AMOUNT_HISTOGRAM_SQL),
+    "monthly_category_pivot": (analytics_jobs.monthly_category_pivot, analytics_jobs.MONTHLY_CATEGORY_PIVOT_SQL),
+    "top_products_per_category": (
+        analytics_jobs.top_products_per_category,
+        analytics_jobs.TOP_PRODUCTS_PER_CATEGORY_SQL,
+    ),
+    "median_age_by_prefecture": (
+        analytics_jobs.median_age_by_prefecture,
+        analytics_jobs.MEDIAN_AGE_BY_PREFECTURE_SQL,
+    ),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
@@ -56,17 +66,20 @@ PAIRS = {
 RAISES_ON_ODD = {
     "age_band_revenue",
     "aggregate_reports",
+    "amount_histogram",
     "category_summary",
     "customer_summary",
     "daily_sales",
     "late_line_share_by_category",
     "line_amount",
     "merge_and_enrich",
+    "monthly_category_pivot",
     "prefecture_sales",
     "revenue_share_by_category",
     "round_half_even",
     "sort_by_amount_desc",
     "sort_by_date_asc",
+    "top_products_per_category",
 }
 
 

@@ -231,6 +231,47 @@ SELECT category, total_amount, share, rank,
 FROM s"""
 
 
+AMOUNT_HISTOGRAM_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """
+SELECT CASE WHEN total_amount < 0 THEN 'negative' WHEN total_amount = 0 THEN 'zero'
+            WHEN total_amount < 10 THEN '1-10' WHEN total_amount < 100 THEN '10-100'
+            WHEN total_amount < 1000 THEN '100-1000' WHEN total_amount < 10000 THEN '1000-10000'
+            WHEN total_amount < 100000 THEN '10000-100000' WHEN total_amount < 1000000 THEN '100000-1000000'
+            WHEN total_amount < 10000000 THEN '1000000-10000000' ELSE '10000000+' END AS bucket,
+       count(*) AS sales, CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+FROM enriched WHERE total_amount IS NOT NULL GROUP BY 1"""
+
+MONTHLY_CATEGORY_PIVOT_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+e AS (SELECT strftime(sale_date, '%Y-%m') AS sale_month, category, total_amount FROM enriched WHERE category IS NOT NULL),
+months AS (SELECT DISTINCT sale_month FROM e),
+cats AS (SELECT DISTINCT category FROM e),
+totals AS (
+    SELECT sale_month, category, CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+    FROM e GROUP BY sale_month, category
+)
+SELECT m.sale_month, c.category, coalesce(t.total_amount, 0) AS total_amount
+FROM months m CROSS JOIN cats c
+LEFT JOIN totals t ON t.sale_month IS NOT DISTINCT FROM m.sale_month AND t.category = c.category"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+per AS (
+    SELECT category, product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_quantity,
+           CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+    FROM enriched WHERE category IS NOT NULL GROUP BY category, product_id
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY category ORDER BY total_quantity DESC, total_amount DESC, product_id ASC NULLS FIRST
+    ) AS INTEGER) AS rank
+    FROM per
+)
+SELECT category, rank, product_id, total_quantity, total_amount FROM ranked WHERE rank <= 5"""
+
+MEDIAN_AGE_BY_PREFECTURE_SQL = """
+SELECT prefecture, count(*) AS customers, count(*) FILTER (WHERE age IS NULL OR isnan(age)) AS missing_age,
+       CAST(median(CASE WHEN isnan(age) THEN NULL ELSE age END) AS DOUBLE) AS median_age
+FROM customers WHERE prefecture IS NOT NULL GROUP BY prefecture"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
