@@ -55,6 +55,15 @@ PAIRS = {
         analytics_jobs.median_age_by_prefecture,
         analytics_jobs.MEDIAN_AGE_BY_PREFECTURE_SQL,
     ),
+    "category_prefecture_rollup": (
+        analytics_jobs.category_prefecture_rollup,
+        analytics_jobs.CATEGORY_PREFECTURE_ROLLUP_SQL,
+    ),
+    "customer_running_total": (analytics_jobs.customer_running_total, analytics_jobs.CUSTOMER_RUNNING_TOTAL_SQL),
+    "top_customers_per_prefecture": (
+        analytics_jobs.top_customers_per_prefecture,
+        analytics_jobs.TOP_CUSTOMERS_PER_PREFECTURE_SQL,
+    ),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
@@ -67,7 +76,9 @@ RAISES_ON_ODD = {
     "age_band_revenue",
     "aggregate_reports",
     "amount_histogram",
+    "category_prefecture_rollup",
     "category_summary",
+    "customer_running_total",
     "customer_summary",
     "daily_sales",
     "late_line_share_by_category",
@@ -79,6 +90,7 @@ RAISES_ON_ODD = {
     "round_half_even",
     "sort_by_amount_desc",
     "sort_by_date_asc",
+    "top_customers_per_prefecture",
     "top_products_per_category",
 }
 

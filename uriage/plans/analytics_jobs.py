@@ -272,6 +272,37 @@ SELECT prefecture, count(*) AS customers, count(*) FILTER (WHERE age IS NULL OR
 FROM customers WHERE prefecture IS NOT NULL GROUP BY prefecture"""
 
 
+CATEGORY_PREFECTURE_ROLLUP_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """
+SELECT CAST(CASE grouping(category, prefecture) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       category, prefecture, count(*) AS sale_count, CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+FROM enriched GROUP BY ROLLUP (category, prefecture)"""
+
+CUSTOMER_RUNNING_TOTAL_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+d AS (
+    SELECT customer_id, CAST(sale_date AS DATE) AS sale_day, CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS day_amount
+    FROM enriched WHERE sale_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT customer_id, sale_day, day_amount,
+       CAST(sum(day_amount) OVER (
+           PARTITION BY customer_id ORDER BY sale_day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+       ) AS BIGINT) AS running_amount,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY sale_day) AS INTEGER) AS day_number
+FROM d"""
+
+TOP_CUSTOMERS_PER_PREFECTURE_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+per AS (
+    SELECT prefecture, customer_id, CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+    FROM enriched WHERE prefecture IS NOT NULL GROUP BY prefecture, customer_id
+),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY prefecture ORDER BY total_amount DESC, customer_id ASC NULLS FIRST
+    ) AS INTEGER) AS rank
+    FROM per
+)
+SELECT prefecture, rank, customer_id, total_amount FROM ranked WHERE rank <= 10"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
