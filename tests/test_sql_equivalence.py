@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import duck
-from uriage.plans import analytics_jobs, core_jobs
+from uriage.plans import analytics_jobs, audit_jobs, core_jobs
 
 PAIRS = {
     "clean_sales": (core_jobs.clean_sales, core_jobs.CLEAN_SALES_SQL),
@@ -64,6 +64,9 @@ PAIRS = {
         analytics_jobs.top_customers_per_prefecture,
         analytics_jobs.TOP_CUSTOMERS_PER_PREFECTURE_SQL,
     ),
+    "basket_size_distribution": (analytics_jobs.basket_size_distribution, analytics_jobs.BASKET_SIZE_DISTRIBUTION_SQL),
+    "purchase_intervals": (analytics_jobs.purchase_intervals, analytics_jobs.PURCHASE_INTERVALS_SQL),
+    "exact_duplicate_purchases": (audit_jobs.exact_duplicate_purchases, audit_jobs.EXACT_DUPLICATE_PURCHASES_SQL),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,

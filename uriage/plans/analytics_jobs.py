@@ -303,6 +303,18 @@ ranked AS (
 SELECT prefecture, rank, customer_id, total_amount FROM ranked WHERE rank <= 10"""
 
 
+BASKET_SIZE_DISTRIBUTION_SQL = "WITH " + CLEAN_SALES_SQL_CTE + """,
+b AS (SELECT customer_id, CAST(sale_date AS DATE) AS d, count(*) AS n FROM clean WHERE sale_date IS NOT NULL GROUP BY 1, 2)
+SELECT n AS basket_lines, count(*) AS baskets, n * count(*) AS lines FROM b GROUP BY n"""
+
+PURCHASE_INTERVALS_SQL = "WITH " + CLEAN_SALES_SQL_CTE + """,
+d AS (SELECT DISTINCT customer_id, CAST(sale_date AS DATE) AS day FROM clean WHERE sale_date IS NOT NULL),
+g AS (SELECT customer_id, date_diff('day', lag(day) OVER (PARTITION BY customer_id ORDER BY day), day) AS gap FROM d)
+SELECT customer_id, count(*) AS purchase_days, CAST(min(gap) AS INTEGER) AS min_gap, CAST(max(gap) AS INTEGER) AS max_gap,
+       CAST(avg(gap) AS DOUBLE) AS mean_gap
+FROM g GROUP BY customer_id HAVING count(*) >= 2"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay

@@ -96,3 +96,10 @@ def exact_duplicate_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def sale_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return versions.version_conflicts(read_table(spark, folder, "purchases"))
+
+
+# Reference SQL (DuckDB dialect) over the purchases view: GROUP BY treats
+# nulls (and NaN) as equal values, as the job does.
+EXACT_DUPLICATE_PURCHASES_SQL = """
+SELECT sale_id, customer_id, product_id, quantity, sale_date, discount_rate, received_at, count(*) AS copies
+FROM purchases GROUP BY ALL HAVING count(*) >= 2"""
