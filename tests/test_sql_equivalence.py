@@ -67,6 +67,8 @@ PAIRS = {
     "basket_size_distribution": (analytics_jobs.basket_size_distribution, analytics_jobs.BASKET_SIZE_DISTRIBUTION_SQL),
     "purchase_intervals": (analytics_jobs.purchase_intervals, analytics_jobs.PURCHASE_INTERVALS_SQL),
     "exact_duplicate_purchases": (audit_jobs.exact_duplicate_purchases, audit_jobs.EXACT_DUPLICATE_PURCHASES_SQL),
+    "new_vs_returning_daily": (analytics_jobs.new_vs_returning_daily, analytics_jobs.NEW_VS_RETURNING_DAILY_SQL),
+    "rolling_7day_revenue": (analytics_jobs.rolling_7day_revenue, analytics_jobs.ROLLING_7DAY_REVENUE_SQL),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
@@ -88,7 +90,9 @@ RAISES_ON_ODD = {
     "line_amount",
     "merge_and_enrich",
     "monthly_category_pivot",
+    "new_vs_returning_daily",
     "prefecture_sales",
+    "rolling_7day_revenue",
     "revenue_share_by_category",
     "round_half_even",
     "sort_by_amount_desc",

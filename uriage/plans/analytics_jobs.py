@@ -315,6 +315,31 @@ SELECT customer_id, count(*) AS purchase_days, CAST(min(gap) AS INTEGER) AS min_
 FROM g GROUP BY customer_id HAVING count(*) >= 2"""
 
 
+NEW_VS_RETURNING_DAILY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+d AS (
+    SELECT customer_id, CAST(sale_date AS DATE) AS sale_day, coalesce(sum(total_amount), 0) AS day_amount
+    FROM enriched WHERE sale_date IS NOT NULL GROUP BY 1, 2
+),
+f AS (SELECT *, sale_day = min(sale_day) OVER (PARTITION BY customer_id) AS is_new FROM d)
+SELECT sale_day, count(*) FILTER (WHERE is_new) AS new_buyers, count(*) FILTER (WHERE NOT is_new) AS returning_buyers,
+       CAST(coalesce(sum(day_amount) FILTER (WHERE is_new), 0) AS BIGINT) AS new_amount,
+       CAST(coalesce(sum(day_amount) FILTER (WHERE NOT is_new), 0) AS BIGINT) AS returning_amount
+FROM f GROUP BY sale_day"""
+
+ROLLING_7DAY_REVENUE_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+d AS (SELECT CAST(sale_date AS DATE) AS sale_day, sum(total_amount) AS t FROM enriched WHERE sale_date IS NOT NULL GROUP BY 1),
+span AS (SELECT min(sale_day) AS lo, max(sale_day) AS hi FROM d),
+cal AS (
+    SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS sale_day
+    FROM span WHERE lo IS NOT NULL
+),
+c AS (SELECT cal.sale_day, CAST(coalesce(d.t, 0) AS BIGINT) AS total_amount FROM cal LEFT JOIN d ON cal.sale_day = d.sale_day)
+SELECT sale_day, total_amount,
+       CAST(sum(total_amount) OVER w AS BIGINT) AS total_7d,
+       CAST(sum(total_amount) OVER w AS DOUBLE) / count(*) OVER w AS avg_7d
+FROM c WINDOW w AS (ORDER BY sale_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
