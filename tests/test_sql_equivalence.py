@@ -69,6 +69,8 @@ PAIRS = {
     "exact_duplicate_purchases": (audit_jobs.exact_duplicate_purchases, audit_jobs.EXACT_DUPLICATE_PURCHASES_SQL),
     "new_vs_returning_daily": (analytics_jobs.new_vs_returning_daily, analytics_jobs.NEW_VS_RETURNING_DAILY_SQL),
     "rolling_7day_revenue": (analytics_jobs.rolling_7day_revenue, analytics_jobs.ROLLING_7DAY_REVENUE_SQL),
+    "top_revenue_days": (analytics_jobs.top_revenue_days, analytics_jobs.TOP_REVENUE_DAYS_SQL),
+    "year_over_year_category": (analytics_jobs.year_over_year_category, analytics_jobs.YEAR_OVER_YEAR_CATEGORY_SQL),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
@@ -99,6 +101,8 @@ RAISES_ON_ODD = {
     "sort_by_date_asc",
     "top_customers_per_prefecture",
     "top_products_per_category",
+    "top_revenue_days",
+    "year_over_year_category",
 }
 
 

@@ -326,20 +326,49 @@ SELECT sale_day, count(*) FILTER (WHERE is_new) AS new_buyers, count(*) FILTER (
        CAST(coalesce(sum(day_amount) FILTER (WHERE NOT is_new), 0) AS BIGINT) AS returning_amount
 FROM f GROUP BY sale_day"""
 
-ROLLING_7DAY_REVENUE_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
-d AS (SELECT CAST(sale_date AS DATE) AS sale_day, sum(total_amount) AS t FROM enriched WHERE sale_date IS NOT NULL GROUP BY 1),
+# Every day from the first to the last sale day, 0 where a day has no sales.
+CALENDAR_DAILY_SALES_SQL_CTE = ENRICHED_SALES_SQL_CTE + """,
+d AS (
+    SELECT CAST(sale_date AS DATE) AS sale_day, count(*) AS n, sum(total_amount) AS t
+    FROM enriched WHERE sale_date IS NOT NULL GROUP BY 1
+),
 span AS (SELECT min(sale_day) AS lo, max(sale_day) AS hi FROM d),
 cal AS (
     SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS sale_day
     FROM span WHERE lo IS NOT NULL
 ),
-c AS (SELECT cal.sale_day, CAST(coalesce(d.t, 0) AS BIGINT) AS total_amount FROM cal LEFT JOIN d ON cal.sale_day = d.sale_day)
+c AS (
+    SELECT cal.sale_day, coalesce(d.n, 0) AS sale_count, CAST(coalesce(d.t, 0) AS BIGINT) AS total_amount
+    FROM cal LEFT JOIN d ON cal.sale_day = d.sale_day
+)"""
+
+ROLLING_7DAY_REVENUE_SQL = "WITH " + CALENDAR_DAILY_SALES_SQL_CTE + """
 SELECT sale_day, total_amount,
        CAST(sum(total_amount) OVER w AS BIGINT) AS total_7d,
        CAST(sum(total_amount) OVER w AS DOUBLE) / count(*) OVER w AS avg_7d
 FROM c WINDOW w AS (ORDER BY sale_day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
 
 
+TOP_REVENUE_DAYS_SQL = "WITH " + CALENDAR_DAILY_SALES_SQL_CTE + """,
+r AS (
+    SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, sale_day ASC) AS INTEGER) AS rank,
+           sale_day, sale_count, total_amount
+    FROM c
+)
+SELECT * FROM r WHERE rank <= 20"""
+
+YEAR_OVER_YEAR_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+m AS (
+    SELECT category, CAST(date_trunc('month', CAST(sale_date AS DATE)) AS DATE) AS mo,
+           CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS total_amount
+    FROM enriched WHERE category IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.category, strftime(a.mo, '%Y-%m') AS sale_month, a.total_amount, p.total_amount AS prior_amount,
+       CASE WHEN p.total_amount IS NULL OR p.total_amount = 0 THEN NULL
+            ELSE CAST(a.total_amount - p.total_amount AS DOUBLE) / p.total_amount END AS growth
+FROM m a LEFT JOIN m p ON p.category = a.category AND CAST(p.mo + INTERVAL 12 MONTH AS DATE) = a.mo"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
