@@ -71,6 +71,10 @@ PAIRS = {
     "rolling_7day_revenue": (analytics_jobs.rolling_7day_revenue, analytics_jobs.ROLLING_7DAY_REVENUE_SQL),
     "top_revenue_days": (analytics_jobs.top_revenue_days, analytics_jobs.TOP_REVENUE_DAYS_SQL),
     "year_over_year_category": (analytics_jobs.year_over_year_category, analytics_jobs.YEAR_OVER_YEAR_CATEGORY_SQL),
+    "discount_impact_by_category": (
+        analytics_jobs.discount_impact_by_category,
+        analytics_jobs.DISCOUNT_IMPACT_BY_CATEGORY_SQL,
+    ),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
@@ -88,6 +92,7 @@ RAISES_ON_ODD = {
     "customer_running_total",
     "customer_summary",
     "daily_sales",
+    "discount_impact_by_category",
     "late_line_share_by_category",
     "line_amount",
     "merge_and_enrich",

@@ -369,6 +369,16 @@ SELECT a.category, strftime(a.mo, '%Y-%m') AS sale_month, a.total_amount, p.tota
 FROM m a LEFT JOIN m p ON p.category = a.category AND CAST(p.mo + INTERVAL 12 MONTH AS DATE) = a.mo"""
 
 
+DISCOUNT_IMPACT_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+g AS (
+    SELECT category, CAST(coalesce(sum(unit_price * quantity), 0) AS BIGINT) AS list_amount,
+           CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS charged_amount,
+           count(*) FILTER (WHERE discount_rate <> 0) AS discounted_sales
+    FROM enriched WHERE category IS NOT NULL GROUP BY category
+)
+SELECT category, list_amount, charged_amount, list_amount - charged_amount AS discount_amount, discounted_sales FROM g"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
