@@ -75,6 +75,7 @@ PAIRS = {
         analytics_jobs.discount_impact_by_category,
         analytics_jobs.DISCOUNT_IMPACT_BY_CATEGORY_SQL,
     ),
+    "return_lines_report": (analytics_jobs.return_lines_report, analytics_jobs.RETURN_LINES_REPORT_SQL),
     "late_line_share_by_category": (
         analytics_jobs.late_line_share_by_category,
         analytics_jobs.LATE_LINE_SHARE_BY_CATEGORY_SQL,
@@ -99,6 +100,7 @@ RAISES_ON_ODD = {
     "monthly_category_pivot",
     "new_vs_returning_daily",
     "prefecture_sales",
+    "return_lines_report",
     "rolling_7day_revenue",
     "revenue_share_by_category",
     "round_half_even",

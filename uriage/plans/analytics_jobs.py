@@ -379,6 +379,22 @@ g AS (
 SELECT category, list_amount, charged_amount, list_amount - charged_amount AS discount_amount, discounted_sales FROM g"""
 
 
+RETURN_LINES_REPORT_SQL = "WITH " + CLEAN_SALES_SQL_CTE + """,
+r AS (
+    SELECT p.category, k.quantity AS q, trunc(k.quantity) AS qt,
+           CAST(CAST(p.unit_price * CAST(trunc(k.quantity) AS BIGINT) AS DOUBLE) * (1 - k.discount_rate) AS BIGINT)
+               AS total_amount
+    FROM kept k
+    LEFT JOIN customers c ON k.customer_id IS NOT DISTINCT FROM c.customer_id
+    LEFT JOIN products p ON k.product_id IS NOT DISTINCT FROM p.product_id
+)
+SELECT category, count(*) FILTER (WHERE q < 0) AS return_lines,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE q < 0), 0) AS BIGINT) AS return_amount,
+       count(*) FILTER (WHERE q <> qt) AS fractional_lines,
+       CAST(coalesce(sum(q - qt) FILTER (WHERE q <> qt), 0.0) AS DOUBLE) AS truncated_units
+FROM r GROUP BY category"""
+
+
 LATE_LINE_SHARE_BY_CATEGORY_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
 delays AS (
     SELECT category, date_diff('day', CAST(sale_date AS DATE), CAST(received_at AS DATE)) AS delay
