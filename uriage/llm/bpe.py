@@ -32,11 +32,10 @@ from uriage.llm import text as T
 
 #: How byte-level vocabularies split a text before merging.
 PRE_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Unicode's white space. Cutting before each word and its one leading space never cuts a piece of ``PRE_SPLIT`` in two.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: A space inside a run of white space. Without one, cutting a text before each space never cuts a piece of ``PRE_SPLIT``.
+INNER_SPACE = re.compile(r"\s (?:\s|$)")
 NEVER = 1 << 60
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 3 << 17
 CACHED_ARCS = 1 << 21
 
 
@@ -69,8 +68,13 @@ class MergeAutomaton:
         for i, label in self.label.items():
             if i in self.born or len(label) == 1:
                 self._add(label, i)
+        self.tokens = {self.label[i]: i for i in self.ends if i >= 0}
+        self.reach: dict[bytes, int] = {}  # the longest token for its first two bytes
+        for label in self.tokens:
+            self.reach[label[:2]] = max(len(label), self.reach.get(label[:2], 1))
         self.arcs: dict[tuple[int, int], int] = {}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _gadget(self, rank: int, a: int, b: int, ab: int) -> None:
         self.removed.setdefault((a, b), rank)
@@ -107,44 +111,77 @@ class MergeAutomaton:
             self.arcs[state, token] = known
         return known
 
+    def _labels_at(self, word: bytes, at: int) -> list[tuple[int, int]]:
+        """The tokens that start at a position, with their ends, shortest first."""
+        trie, ends, node, out = self.trie, self.ends, 0, []
+        for end in range(at, len(word)):
+            node = trie[node].get(word[end], -1)
+            if node < 0:
+                break
+            if ends[node] >= 0:
+                out.append((ends[node], end + 1))
+        return out
+
     def path(self, word: bytes) -> list[int]:
-        """The labels of the one path that spells ``word``."""
-        n = len(word)
-        last = [-1] * (n + 1)
-        trie, ends = self.trie, self.ends
-        for start in range(n):
-            node, state = 0, last[start]
-            for end in range(start, n):
-                node = trie[node].get(word[end], -1)
-                if node < 0:
+        """The labels of the one path that spells ``word``: mostly the longest possible label each time."""
+        tokens, reach, arcs, out, at, state = self.tokens, self.reach, self.arcs, [], 0, -1
+        while at < len(word):
+            end = min(at + reach.get(word[at : at + 2], 1), len(word))
+            while end > at:
+                token = tokens.get(word[at:end])
+                if token is not None and (state < 0 or (arcs.get((state, token)) or self.arc(state, token)) == NEVER):
+                    break
+                end -= 1
+            else:
+                return self._search(word)
+            out.append(token)
+            state, at = token, at + len(self.label[token])
+        return out
+
+    def _search(self, word: bytes) -> list[int]:
+        """The same with a way back where the longest label leads nowhere.
+
+        Long labels are tried first. A beginning of the word has one path only, so a
+        position from which no arc leads on never has to be reached again.
+        """
+        out, at, dead = [], [0], set()
+        open_ = [self._labels_at(word, 0)]
+        while at[-1] < len(word):
+            while open_[-1]:
+                token, end = open_[-1].pop()
+                if end not in dead and (not out or self.arc(out[-1], token) == NEVER):
+                    out.append(token)
+                    at.append(end)
+                    open_.append(self._labels_at(word, end))
                     break
-                token = ends[node]
-                if token >= 0 and last[end + 1] < 0 and (start == 0 or self.arc(state, token) == NEVER):
-                    last[end + 1] = token
-        out = []
-        while n:
-            out.append(last[n])
-            n -= len(self.label[last[n]])
-        return out[::-1]
+            else:
+                dead.add(at.pop())
+                out.pop()
+                open_.pop()
+        return out
 
     def _packed(self, chunk: str) -> bytes:
-        """The ids of a chunk as bytes, kept for short ones."""
-        ids = [i for word in PRE_SPLIT.findall(chunk) for i in self.path(word.encode())]
-        found = np.array(ids, np.int32).tobytes()
+        """The ids of a chunk as bytes, kept for short ones; those in use outlive a full table."""
+        found = self.older.get(chunk)
+        ids = None if found is not None else [i for word in PRE_SPLIT.findall(chunk) for i in self.path(word.encode())]
+        found = found if ids is None else np.array(ids, np.int32).tobytes()
         if len(chunk) <= 64:
             if len(self.words) >= CACHED_WORDS:
-                self.words.clear()
+                self.words, self.older = {}, self.words
             self.words[chunk] = found
         return found
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a whole text; the strings of added tokens count as those tokens."""
-        known, packed, out = self.words.get, self._packed, []
+        packed, out = self._packed, []
         for i, part in enumerate(self.split_special.split(text) if self.split_special else [text]):
             if i % 2:
                 out.append(np.int32(self.special[part]).tobytes())
             else:
-                out += [known(c) or packed(c) for c in CHUNK.findall(part)]
+                whole = "\0" in part or INNER_SPACE.search(part)
+                chunks = PRE_SPLIT.findall(part) if whole else part.replace(" ", "\0 ").split("\0")
+                known = self.words.get
+                out += [known(c) or packed(c) for c in chunks if c]
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: list[int]) -> str:
