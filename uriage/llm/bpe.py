@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -63,12 +64,7 @@ class MergeAutomaton:
         for rank, pair in enumerate(merges):
             a, b = pair.split(" ") if isinstance(pair, str) else pair
             self._gadget(rank, vocab[a], vocab[b], vocab[a + b])
-        self.trie: list[dict[int, int]] = [{}]
-        self.ends: list[int] = [-1]
-        for i, label in self.label.items():
-            if i in self.born or len(label) == 1:
-                self._add(label, i)
-        self.tokens = {self.label[i]: i for i in self.ends if i >= 0}
+        self.tokens = {label: i for i, label in self.label.items() if i in self.born or len(label) == 1}
         self.reach: dict[bytes, int] = {}  # the longest token for its first two bytes
         for label in self.tokens:
             self.reach[label[:2]] = max(len(label), self.reach.get(label[:2], 1))
@@ -82,16 +78,6 @@ class MergeAutomaton:
             self.born[ab] = rank
             self.parts[ab] = (a, b)
 
-    def _add(self, label: bytes, token: int) -> None:
-        node = 0
-        for byte in label:
-            if byte not in self.trie[node]:
-                self.trie[node][byte] = len(self.trie)
-                self.trie.append({})
-                self.ends.append(-1)
-            node = self.trie[node][byte]
-        self.ends[node] = token
-
     def arc(self, state: int, token: int) -> int:
         """The merge that removes this arc: ``NEVER`` if it stays, -1 if it was never there."""
         known = self.arcs.get((state, token))
@@ -111,60 +97,42 @@ class MergeAutomaton:
             self.arcs[state, token] = known
         return known
 
-    def _labels_at(self, word: bytes, at: int) -> list[tuple[int, int]]:
-        """The tokens that start at a position, with their ends, shortest first."""
-        trie, ends, node, out = self.trie, self.ends, 0, []
-        for end in range(at, len(word)):
-            node = trie[node].get(word[end], -1)
-            if node < 0:
-                break
-            if ends[node] >= 0:
-                out.append((ends[node], end + 1))
-        return out
-
     def path(self, word: bytes) -> list[int]:
-        """The labels of the one path that spells ``word``: mostly the longest possible label each time."""
-        tokens, reach, arcs, out, at, state = self.tokens, self.reach, self.arcs, [], 0, -1
-        while at < len(word):
-            end = min(at + reach.get(word[at : at + 2], 1), len(word))
+        """The labels of the one path that spells ``word``.
+
+        Long labels are tried first. A beginning of the word has one path only, so a
+        position from which no arc leads on is never entered again.
+        """
+        tokens, reach, arcs, label, size = self.tokens, self.reach, self.arcs, self.label, len(word)
+        out, at, state, dead = [], 0, -1, set()
+        end = min(reach.get(word[:2], 1), size)
+        while at < size:
             while end > at:
                 token = tokens.get(word[at:end])
-                if token is not None and (state < 0 or (arcs.get((state, token)) or self.arc(state, token)) == NEVER):
-                    break
+                if token is not None and end not in dead:
+                    if state < 0 or (arcs.get((state, token)) or self.arc(state, token)) == NEVER:
+                        break
                 end -= 1
             else:
-                return self._search(word)
+                dead.add(at)
+                end = at - 1
+                at -= len(label[out.pop()])
+                state = out[-1] if out else -1
+                continue
             out.append(token)
-            state, at = token, at + len(self.label[token])
-        return out
-
-    def _search(self, word: bytes) -> list[int]:
-        """The same with a way back where the longest label leads nowhere.
-
-        Long labels are tried first. A beginning of the word has one path only, so a
-        position from which no arc leads on never has to be reached again.
-        """
-        out, at, dead = [], [0], set()
-        open_ = [self._labels_at(word, 0)]
-        while at[-1] < len(word):
-            while open_[-1]:
-                token, end = open_[-1].pop()
-                if end not in dead and (not out or self.arc(out[-1], token) == NEVER):
-                    out.append(token)
-                    at.append(end)
-                    open_.append(self._labels_at(word, end))
-                    break
-            else:
-                dead.add(at.pop())
-                out.pop()
-                open_.pop()
+            state, at = token, end
+            end = min(at + reach.get(word[at : at + 2], 1), size)
         return out
 
     def _packed(self, chunk: str) -> bytes:
         """The ids of a chunk as bytes, kept for short ones; those in use outlive a full table."""
         found = self.older.get(chunk)
-        ids = None if found is not None else [i for word in PRE_SPLIT.findall(chunk) for i in self.path(word.encode())]
-        found = found if ids is None else np.array(ids, np.int32).tobytes()
+        if found is None:
+            words = PRE_SPLIT.findall(chunk)
+            if len(words) == 1:
+                found = array("i", self.path(chunk.encode())).tobytes()
+            else:
+                found = b"".join([self.words.get(w) or self._packed(w) for w in words])
         if len(chunk) <= 64:
             if len(self.words) >= CACHED_WORDS:
                 self.words, self.older = {}, self.words
