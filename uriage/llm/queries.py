@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uriage.llm import bpe, near_dedup
+from uriage.llm import bpe, decontamination, fingerprints, near_dedup, toxicity
 from uriage.sources.tables import read_table
 
 #: The byte-level vocabulary file, in the folder that ``TOKENIZER_DIR`` names.
@@ -29,3 +29,30 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents, from a model that never saw the labels of the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.learn(documents, read_table(spark, folder, "labels").filter(~held_out))
+    return toxicity.score(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how they tell edited texts from unrelated ones."""
+    return fingerprints.fingerprint_with_edits(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the benchmark items that it holds, also edited ones."""
+    found = decontamination.find_leaks(
+        read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark")
+    )
+    items = F.array_sort(F.array_distinct("leaks.item_id"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), items.alias("item_ids"), "leaks")
