@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uriage.llm import bpe, decontamination, fingerprints, near_dedup, toxicity
+from uriage.llm import bpe, decontamination, fingerprints, near_dedup, substrings, toxicity
 from uriage.sources.tables import read_table
 
 #: The byte-level vocabulary file, in the folder that ``TOKENIZER_DIR`` names.
@@ -56,3 +56,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
     items = F.array_sort(F.array_distinct("leaks.item_id"))
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), items.alias("item_ids"), "leaks")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand earlier in the corpus, and a digest of the others."""
+    return substrings.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
