@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uriage.llm import bpe, decontamination, fingerprints, near_dedup, substrings, toxicity
+from uriage.llm import bpe, chat, decontamination, fingerprints, near_dedup, secrets, substrings, toxicity
 from uriage.sources.tables import read_table
 
 #: The byte-level vocabulary file, in the folder that ``TOKENIZER_DIR`` names.
@@ -63,3 +63,31 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substrings.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def credentials_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many credentials each document holds and where, with weak candidates next to their complements."""
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return secrets.find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
+        secrets.listed(F.array_sort(F.concat("base", "linked"))).alias("spans"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations and describes what can be read back: their turns and the text under the loss mask."""
+    found = chat.conversations(chat.format_turns(turns))
+    turn = chat.read_back(F.col("formatted"))
+    lines = F.array_join(F.transform("_turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return (
+        found.select("conv_id", "formatted", turn.alias("_turns"), chat.masked_text(F.col("formatted"), F.col("spans")).alias("_loss"))
+        .select(
+            "conv_id",
+            F.size("_turns").cast("long").alias("n_turns"),
+            F.sha2(lines, 256).alias("turns_sha256"),
+            F.length("_loss").cast("long").alias("loss_chars"),
+            F.sha2("_loss", 256).alias("loss_sha256"),
+            F.length("formatted").cast("long").alias("formatted_chars"),
+        )
+    )
