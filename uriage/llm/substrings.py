@@ -79,46 +79,58 @@ def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _windows(sent):
-    """Rows ``(code, doc_id, start, count)``: windows to compare, and with no code runs of windows known to repeat."""
+    """Rows ``(anchor, doc_id, start, count, codes)``: runs of windows.
+
+    Windows to compare come with their codes and common anchor; those known to repeat
+    have neither.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.frombuffer(sent.value, np.uint8)
         for batch in batches:
             for part in T.slices(batch):
-                codes, docs, starts = [], [], []
+                found = []
                 for doc, words in zip(part.column("doc_id").to_pylist(), _words(part.column("text"))):
-                    if len(words) < WIDTH:
-                        continue
-                    bits = _bits(_anchors(words)[0])
-                    at = np.flatnonzero(marked[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1)
-                    codes.append(T.window_hashes(words, WIDTH)[at])
-                    docs.append(np.full(len(at), doc))
-                    starts.append(at)
-                if not codes:
+                    if len(words) >= WIDTH:
+                        anchors = _anchors(words)[0]
+                        bits = _bits(anchors)
+                        at = np.flatnonzero(marked[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8) & 1)
+                        found.append((T.window_hashes(words, WIDTH)[at], anchors[at], np.full(len(at), doc), at))
+                if not found:
                     continue
-                code, doc, start = np.concatenate(codes).view(np.int64), np.concatenate(docs), np.concatenate(starts)
+                code, anchor, doc, start = map(np.concatenate, zip(*found))
                 order = np.lexsort((start, doc, code))
-                code, doc, start = code[order], doc[order], start[order]
                 new = np.ones(len(code), bool)
-                new[1:] = code[1:] != code[:-1]
-                first = np.maximum.accumulate(np.where(new, np.arange(len(code)), 0))
-                later = (doc != doc[first]) | (start != start[first])
-                yield _rows(code[new], doc[new], start[new], np.ones(new.sum(), np.int64))
-                doc, start = doc[later], start[later]
-                order = np.lexsort((start, doc))
-                doc, start = doc[order], start[order]
-                cut = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)])) if len(doc) else np.zeros(0, int)
-                last = np.concatenate([cut[1:], [len(doc)]]) - 1 if len(doc) else cut
-                yield _rows(None, doc[cut], start[cut], start[last] - start[cut] + 1)
+                new[1:] = code[order][1:] != code[order][:-1]
+                first = order[np.maximum.accumulate(np.where(new, np.arange(len(code)), 0))]
+                repeats = np.zeros(len(code), bool)
+                repeats[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+                fresh = np.zeros(len(code), bool)
+                fresh[order[new]] = True
+                yield _runs(doc[fresh], start[fresh], anchor[fresh], code[fresh])
+                order = np.lexsort((start[repeats], doc[repeats]))
+                yield _runs(doc[repeats][order], start[repeats][order])
 
     return run
 
 
-def _rows(code: np.ndarray | None, doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-    codes = pa.nulls(len(doc), pa.int64()) if code is None else pa.array(code)
+def _runs(doc: np.ndarray, start: np.ndarray, anchor: np.ndarray | None = None, code: np.ndarray | None = None) -> pa.RecordBatch:
+    """Windows in order, joined where they follow each other with one anchor."""
+    cut = np.ones(len(doc), bool)
+    cut[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    if anchor is not None:
+        cut[1:] |= (anchor[1:] != anchor[:-1]) | (start[1:] == start[:-1])
+    at = np.flatnonzero(cut)
+    ends = np.append(at, len(doc))
+    if anchor is None:
+        anchors, codes = pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.list_(pa.int64()))
+    else:
+        anchors = pa.array(anchor[at].view(np.int64))
+        codes = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(code.view(np.int64)))
+    count = start[ends[1:] - 1] - start[at] + 1
     return pa.RecordBatch.from_arrays(
-        [codes, pa.array(doc.astype(np.int64)), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-        ["code", "doc_id", "start", "count"],
+        [anchors, pa.array(doc[at], pa.int64()), pa.array(start[at], pa.int32()), pa.array(count, pa.int32()), codes],
+        ["anchor", "doc_id", "start", "count", "codes"],
     )
 
 
@@ -167,13 +179,18 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         marked[chunk * size : (chunk + 1) * size] |= np.frombuffer(bits, np.uint8)
     sent = spark.sparkContext.broadcast(marked.tobytes())
 
-    windows = texts.mapInArrow(_windows(sent), "code long, doc_id long, start int, count int")
-    # A run that is known to repeat gets a code of its own, so that runs don't meet in one task.
-    own = F.coalesce("code", F.xxhash64("doc_id", "start"))
-    first = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("_code"))
+    windows = texts.mapInArrow(_windows(sent), "anchor long, doc_id long, start int, count int, codes array<long>")
+    # A run that is known to repeat gets an anchor of its own, so that such runs don't meet in one task.
+    windows = windows.withColumn("anchor", F.coalesce("anchor", F.xxhash64("doc_id", "start"))).repartition("anchor")
+    single = windows.select("anchor", "doc_id", "start", "count", F.posexplode_outer("codes").alias("_at", "_code")).select(
+        "anchor", "_code", "doc_id",
+        (F.col("start") + F.coalesce("_at", F.lit(0))).alias("start"),
+        F.when(F.col("_code").isNull(), F.col("count")).otherwise(1).alias("count"),
+    )
+    first = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("anchor", "_code"))
     later = (
-        windows.withColumn("_code", own).withColumn("_first", first)
-        .filter(F.col("code").isNull() | (F.struct("doc_id", "start") != F.col("_first")))
+        single.withColumn("_first", first)
+        .filter(F.col("_code").isNull() | (F.struct("doc_id", "start") != F.col("_first")))
         .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("_spans"))
         .withColumnRenamed("doc_id", "_id")
     )
