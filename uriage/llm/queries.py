@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uriage.llm import bpe, chat, decontamination, fingerprints, near_dedup, secrets, substrings, toxicity
+from uriage.llm import bpe, chat, decontamination, fingerprints, lines, near_dedup, secrets, substrings, toxicity
 from uriage.sources.tables import read_table
 
 #: The byte-level vocabulary file, in the folder that ``TOKENIZER_DIR`` names.
@@ -65,6 +65,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document stand earlier in the corpus, where, and a digest of what is left."""
+    return lines.remove_similar_lines(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_removed", "source_ids", F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256")
+    )
+
+
 def credentials_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many credentials each document holds and where, with weak candidates next to their complements."""
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
