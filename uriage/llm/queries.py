@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uriage.llm import bpe, chat, decontamination, fingerprints, lines, near_dedup, secrets, substrings, toxicity
+from uriage.llm import bpe, chat, decontamination, fingerprints, lines, near_dedup, scoring, secrets, substrings, toxicity
 from uriage.sources.tables import read_table
 
 #: The byte-level vocabulary file, in the folder that ``TOKENIZER_DIR`` names.
@@ -44,6 +44,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document goes with the corpus: summed and mean log-probabilities of its words."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return scoring.score(documents, scoring.train(documents)).drop("text")
+
+
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, and how they tell edited texts from unrelated ones."""
     return fingerprints.fingerprint_with_edits(read_table(spark, folder, "documents"))
