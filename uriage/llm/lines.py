@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 from uriage.sources.scratch import fresh_dir
 
 WIDTH = 5
-COUNT_BITS = 16  # entries of the array of counts
+COUNT_BITS = 14  # entries of the array of counts
 MAP_BITS = 18  # words of 64 bits in a bit map: 2 MB
-HASH_BITS = 54  # of a token; the bits above hold how common it is
-WHITE = r"[\x20\x09-\x0D]+"
+HASH_BITS = 63 - COUNT_BITS  # of a token; the bits above hold how common it is
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -60,7 +59,9 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _tokens(line: Column) -> Column:
     """Hashes of all runs of ``WIDTH`` words; of the whole line if it has fewer; none without words."""
-    words = F.array_remove(F.split(F.lower(line), WHITE), "")
+    plain = F.split(line, " ")  # much faster than a pattern
+    words = F.when(line.rlike(r"[\x09-\x0D]|^ |  | $"), F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")).otherwise(plain)
+    words = F.when(line == "", F.array().cast("array<string>")).otherwise(words)
 
     def runs(h: Column) -> Column:
         long = F.transform(F.sequence(F.lit(0), F.size(h) - WIDTH), lambda i: F.xxhash64(*[h[i + j] for j in range(WIDTH)]))
@@ -69,16 +70,11 @@ def _tokens(line: Column) -> Column:
     return _let(F.transform(words, lambda w: F.xxhash64(w)), runs)
 
 
-def _least_common(n: Column, m: Column, percent: int) -> Column:
-    """``(100 + percent) * common >= percent * (n + m)`` states the similarity without rounding."""
-    return F.lit(percent) * (n + m)
-
-
 def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, line_no, source_id``: the lines that have an equal or similar line earlier on.
 
     Lines are similar if the Jaccard similarity of their sets of word runs is ``percent`` /
-    100 or more. Earlier means in a document of a smaller ``doc_id`` or further up in the
+    100 or more; case counts. Earlier means in a document of a smaller ``doc_id`` or further up in the
     same one; ``source_id`` is the document of such a line. Lines count from 0. Those
     without words match nothing, and neither do lines of documents without an id.
     """
@@ -92,8 +88,8 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     lines = _lines(documents)
     counted = lines.select(F.explode(_tokens(F.col("line"))).alias("token")).groupBy(
         F.shiftrightunsigned("token", 64 - COUNT_BITS).cast("int").alias("at")
-    ).agg(F.floor(8 * F.log2(F.count(F.lit(1)).cast("double"))).alias("rank"))
-    ranks = dict(map(tuple, counted.collect()))
+    ).count()
+    ranks = {r["at"]: i for i, r in enumerate(counted.orderBy("count", "at").collect())}  # a row per entry
     common = F.split(F.lit(" ".join(str(ranks.get(i, 0)) for i in range(1 << COUNT_BITS))), " ").cast("array<long>")  # folded into a constant
 
     def ordered(line: Column) -> Column:
@@ -107,25 +103,27 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     def parts(t: Column) -> Column:
         n = F.size(t)
         prefix = F.floor(n - F.ceil(n * percent / 100) + 1).cast("int")
-        # Of sets this small only equal ones are similar.
-        alone = n * 100 < percent * (n + 1)
-        return F.struct(F.xxhash64(t).alias("set_id"), n.alias("n"), F.when(alone, F.array().cast("array<long>")).otherwise(F.slice(t, 1, prefix)).alias("prefix"))
+        alone = n * 100 < percent * (n + 1)  # of sets this small only equal ones are similar
+        few = F.when(alone, F.array().cast("array<long>")).otherwise(F.slice(t, 1, prefix))
+        return F.struct(F.xxhash64(t).alias("set_id"), n.alias("n"), few.alias("prefix"))
 
-    places = stored(
-        lines.select("doc_id", "line_no", _let(ordered(F.col("line")), parts).alias("_set")).select("doc_id", "line_no", "_set.*").filter("n > 0"),
-        "places",
-    )
+    # inline() also sees to it that a set is worked out once, not once per column.
+    described = F.filter(F.transform(F.array(ordered(F.col("line"))), parts), lambda s: s["n"] > 0)
+    places = stored(lines.select("doc_id", "line_no", F.inline(described)), "places")
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     sets = stored(places.groupBy("set_id").agg(first, F.first("n").alias("n"), F.first("prefix").alias("prefix")), "sets")
 
     # Tokens that several sets have near their beginning, each with the earliest of those sets.
-    postings = sets.select("set_id", "first", "n", F.posexplode("prefix").alias("at", "token"))
-    me = F.struct("first", "set_id", "n", "at")
-    hubs = postings.groupBy("token").agg(F.min(me).alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1").select("token", "hub")
-    hubs = stored(hubs, "hubs")
-    mixed = lambda c: F.xxhash64(c)  # the upper bits of a token say how common it is
-    may_match = _may_have(_bit_map(hubs.select(mixed("token").alias("h"))), mixed("token"))
-    shared = stored(postings.filter(may_match).select("token", me.alias("me")).join(hubs, "token"), "shared")
+    repeated = sets.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1")
+    mixed = F.xxhash64("token")  # the upper bits of a token say how common it is
+    marked = _bit_map(stored(repeated.select(mixed.alias("h")), "repeated"))
+    postings = stored(
+        sets.select(F.posexplode("prefix").alias("at", "token"), "set_id", "first", "n")
+        .filter(_may_have(marked, mixed)).select("token", F.struct("first", "set_id", "n", "at").alias("me")),
+        "postings",
+    )
+    hubs = postings.groupBy("token").agg(F.min("me").alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+    shared = stored(postings.join(hubs.select("token", "hub"), "token"), "shared")
 
     def fits(a: str, b: str) -> Column:
         """Length and positional filter for two sets whose first common token this is."""
@@ -133,38 +131,36 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         most = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
         return (100 + percent) * most >= percent * (n + m)
 
-    later = F.col("me.first") > F.col("hub.first")
-    near_hub = shared.filter(later & fits("me", "hub")).select(F.col("me.set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
-
-    members = stored(shared.groupBy("me.set_id").agg(F.first("me.first").alias("first")), "members")
-    starts = _bit_map(members.select(F.xxhash64("first.doc_id", "first.line_no").alias("h")))
-    full = stored(
-        lines.filter(_may_have(starts, F.xxhash64(F.col("doc_id"), F.col("line_no"))))
-        .select(F.struct("doc_id", "line_no").alias("first"), ordered(F.col("line")).alias("tokens"))
-        .join(members, "first").select("set_id", "first", "tokens"),
-        "full",
-    )
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The later sets of the pairs that are similar as a whole, with the earliest document found."""
-        left = full.select(F.col("set_id").alias("a"), F.col("tokens").alias("_a"))
-        right = full.select(F.col("set_id").alias("b"), F.col("tokens").alias("_b"), F.col("first.doc_id").alias("source_id"))
+        pairs = stored(pairs.distinct(), f"{name}-pairs")
+        ends = pairs.select("a.*").union(pairs.select("b.*")).distinct()
+        begins = _bit_map(ends.select(F.xxhash64("first.doc_id", "first.line_no").alias("h")))
+        full = stored(
+            lines.filter(_may_have(begins, F.xxhash64("doc_id", "line_no")))
+            .select(F.struct("doc_id", "line_no").alias("first"), ordered(F.col("line")).alias("tokens"))
+            .join(ends, "first").select("set_id", "tokens"),
+            f"{name}-sets",
+        )
         both = F.size(F.array_intersect("_a", "_b"))
-        return (
-            pairs.join(left, "a").join(right, "b")
+        return stored(
+            pairs.select(F.col("a.set_id").alias("set_id"), F.col("b.set_id").alias("_other"), F.col("b.first.doc_id").alias("source_id"))
+            .join(full.withColumnRenamed("tokens", "_a"), "set_id")
+            .join(full.select(F.col("set_id").alias("_other"), F.col("tokens").alias("_b")), "_other")
             .filter((100 + percent) * both >= percent * (F.size("_a") + F.size("_b")))
-            .groupBy(F.col("a").alias("set_id")).agg(F.min("source_id").alias("source_id"))
+            .groupBy("set_id").agg(F.min("source_id").alias("source_id")),
+            name,
         )
 
-    settled = stored(confirmed(near_hub), "settled")
-    others = shared.select("token", F.col("me").alias("other"))
+    def pair(a: str, b: str) -> list[Column]:
+        return [F.struct(f"{x}.first", f"{x}.set_id").alias(n) for x, n in ((a, "a"), (b, "b"))]
+
+    later = F.col("me.first") > F.col("hub.first")
+    settled = confirmed(shared.filter(later & fits("me", "hub")).select(*pair("me", "hub")), "settled")
     rest = shared.filter(later).join(settled, F.col("me.set_id") == F.col("set_id"), "left_anti")
-    pairs = (
-        rest.join(others, "token")
-        .filter((F.col("other.first") < F.col("me.first")) & (F.col("other.set_id") != F.col("hub.set_id")) & fits("me", "other"))
-        .select(F.col("me.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
-    )
-    near = settled.union(confirmed(pairs))
+    others = shared.select("token", F.col("me").alias("other"))
+    earlier = (F.col("other.first") < F.col("me.first")) & (F.col("other.set_id") != F.col("hub.set_id"))
+    near = settled.union(confirmed(rest.join(others, "token").filter(earlier & fits("me", "other")).select(*pair("me", "other")), "others"))
     found = sets.select("set_id", "first").join(near, "set_id", "left")
     is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no"))
     return (
