@@ -26,22 +26,25 @@ CHANCE = 1 / 16  # of equal low bits in bins that differ
 def fingerprints(texts: pa.Array, width: int = 5) -> np.ndarray:
     """The low bits of all bins, one row per text; all 0 for a text without words."""
     sets = T.shingle_sets(texts, width)
-    out = np.zeros((len(sets), BINS), np.uint8)
+    least = np.zeros((len(sets), BINS), np.uint64)
     full = np.zeros((len(sets), BINS), bool)
     codes = np.concatenate(sets)
     cell = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * BINS + (codes >> np.uint64(56)).astype(np.int64)
     first = np.flatnonzero(np.diff(cell, prepend=-1))  # sets are sorted, so a bin's least hash comes first
-    out.reshape(-1)[cell[first]] = codes[first] & np.uint64(15)
+    least.reshape(-1)[cell[first]] = codes[first]
     full.reshape(-1)[cell[first]] = True
-    row, gap = np.nonzero(~full & full.any(axis=1, keepdims=True))
+    some = full.any(axis=1, keepdims=True)
+    row, gap = np.nonzero(~full & some)
     attempt = 0
     while len(row):
         attempt += 1
         draw = (T.mix(np.arange(BINS, dtype=np.uint64) + np.uint64(BINS * attempt)) % np.uint64(BINS)).astype(np.int64)[gap]
         found = full[row, draw]
-        out[row[found], gap[found]] = out[row[found], draw[found]]
+        least[row[found], gap[found]] = least[row[found], draw[found]]
         row, gap = row[~found], gap[~found]
-    return out
+    # Each bin scrambles its hash in its own way, so copies of one hash don't all agree by chance at once.
+    bits = T.mix(least + np.arange(BINS, dtype=np.uint64)) & np.uint64(15)
+    return np.where(some, bits, 0).astype(np.uint8)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,7 +104,7 @@ def fingerprint_with_edits(documents: DataFrame) -> DataFrame:
     """
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", order.alias("_order"))
-    parts = documents.rdd.getNumPartitions()
+    parts = max(1, documents.rdd.getNumPartitions())
     cuts = texts.agg(F.percentile_approx("_order", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0]
     cuts = sorted(set(cuts or []))
     bucket = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("_order"))) if cuts else F.lit(0)
