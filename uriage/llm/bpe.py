@@ -36,7 +36,7 @@ PRE_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: A space inside a run of white space. Without one, cutting a text before each space never cuts a piece of ``PRE_SPLIT``.
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
 NEVER = 1 << 60
-CACHED_WORDS = 3 << 17
+CACHED_WORDS = 1 << 18
 CACHED_ARCS = 1 << 21
 
 
@@ -193,9 +193,12 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(definition.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [automaton.decode(ids or []) for ids in part.column("ids").to_pylist()]
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                ids = part.column("ids").fill_null([])
+                flat = ids.flatten().to_numpy().tolist()  # far faster than a Python list per row
+                ends = np.cumsum(ids.value_lengths().to_numpy()).tolist()
+                texts = [automaton.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
