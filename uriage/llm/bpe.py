@@ -36,8 +36,8 @@ PRE_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: A space inside a run of white space. Without one, cutting a text before each space never cuts a piece of ``PRE_SPLIT``.
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
 NEVER = 1 << 60
-CACHED_WORDS = 1 << 18
-CACHED_ARCS = 1 << 21
+CACHED_WORDS = 1 << 17
+CACHED_ARCS = 1 << 18
 
 
 def _byte_letters() -> dict[str, int]:

@@ -36,7 +36,7 @@ FUZZY_FROM = 5  # letters a term needs before an edit is allowed
 WINDOW = 8  # words on each side
 WORD = re.compile(r"[^\W_]+")
 QUOTES = re.compile("[\"“”„«»]")
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 
 
 class FuzzyTrie:
