@@ -116,7 +116,7 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     # Tokens that several sets have near their beginning, each with the earliest of those sets.
     repeated = sets.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1")
     mixed = F.xxhash64("token")  # the upper bits of a token say how common it is
-    marked = _bit_map(stored(repeated.select(mixed.alias("h")), "repeated"))
+    marked = _bit_map(repeated.select(mixed.alias("h")))
     postings = stored(
         sets.select(F.posexplode("prefix").alias("at", "token"), "set_id", "first", "n")
         .filter(_may_have(marked, mixed)).select("token", F.struct("first", "set_id", "n", "at").alias("me")),
