@@ -1,16 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables folder and DuckDB views."""
+"""Shared fixtures: one local Spark session and the test tables folder."""
 
 from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from uriage.session import build_session
 
-TABLES = ("customers", "products", "purchases", "inbound_csv")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -32,12 +29,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = f"{folder}/{t}.parquet"
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import duck
+from sql_views import duck
 from uriage.plans import analytics_jobs, audit_jobs, core_jobs
 
 PAIRS = {

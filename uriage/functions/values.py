@@ -19,10 +19,13 @@ MISSING_TOKENS: tuple[str, ...] = (
 )
 
 # A decimal number as landing files write it: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# A number in any of the usual notations, also with an exponent.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Accepted date texts: YYYY-MM-DD or YYYY/MM/DD, optionally a space and HH:MM:SS.
-DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATETIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2})( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def col_of(c: Column | str) -> Column:

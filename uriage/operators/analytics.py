@@ -61,26 +61,23 @@ def calendar_daily_sales(enriched: DataFrame) -> DataFrame:
     )
 
 
-def monthly_category_wide(enriched: DataFrame) -> DataFrame:
-    """Revenue by month (rows) and category (one column each), 0 where a pair has no sales."""
-    df = enriched.filter(F.col("category").isNotNull()).withColumn("sale_month", _month())
-    categories = sorted(r[0] for r in df.select("category").distinct().collect())
-    return (
-        df.groupBy("sale_month")
-        .pivot("category", categories)
-        .agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("long"))
-        .fillna(0, subset=categories)
-    )
-
-
 def monthly_category_long(enriched: DataFrame) -> DataFrame:
-    """The long form of ``monthly_category_wide``: every (month, category) pair present."""
-    wide = monthly_category_wide(enriched)
-    categories = [c for c in wide.columns if c != "sale_month"]
-    if not categories:
-        return wide.select("sale_month", F.lit(None).cast("string").alias("category"), F.lit(0).cast("long").alias("total_amount")).limit(0)
-    return wide.unpivot("sale_month", categories, "category", "total_amount").select(
-        "sale_month", "category", F.col("total_amount").cast("long").alias("total_amount")
+    """Revenue of every pair of a month and a category that occur, 0 where they don't occur together.
+
+    The sales are summed once to a small stored table, and the grid is made from its
+    array of categories.
+    """
+    ensure_checkpoint_dir(enriched.sparkSession)
+    sums = (
+        enriched.filter(F.col("category").isNotNull()).withColumn("sale_month", _month())
+        .groupBy("sale_month", "category").agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast("long").alias("total_amount"))
+        .checkpoint()
+    )
+    categories = sums.agg(F.collect_set("category")).scalar()
+    grid = sums.select(F.col("sale_month").alias("_month")).distinct().withColumn("_all", categories).select("_month", F.explode("_all").alias("_name"))
+    same = F.col("_month").eqNullSafe(F.col("sale_month")) & (F.col("_name") == F.col("category"))
+    return grid.join(sums, same, "left").select(
+        F.col("_month").alias("sale_month"), F.col("_name").alias("category"), F.coalesce("total_amount", F.lit(0)).cast("long").alias("total_amount")
     )
 
 

@@ -3,11 +3,8 @@
 Emails are normalised (outer ASCII and full-width spaces removed, letters
 lower-cased). Each email group links its ids to the group's least id, a star
 instead of every pair, so a group holding a third of all records yields one
-edge per record. Connected components then come from iterated least-label
-propagation: each round every id takes the least label among itself and its
-neighbours, via one join and one group-by, until no label changes. Every few
-rounds the labels are checkpointed to the shared checkpoint folder, which
-cuts the growing lineage and survives lost executors.
+edge per record. Connected components of these stars are the clusters, found in
+rounds whose number grows with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -15,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from uriage.sources.scratch import ensure_checkpoint_dir
+from uriage.operators.components import connected_components
 
 # Outer white space stripped from emails: ASCII white space and the full-width space U+3000.
 OUTER_SPACE = r"^[\s\u3000]+|[\s\u3000]+$"
-MAX_ROUNDS = 200
-CHECKPOINT_EVERY = 4
 
 
 def normalised_email(c: str = "email"):
@@ -28,48 +23,20 @@ def normalised_email(c: str = "email"):
 
 
 def email_edges(customers: DataFrame) -> DataFrame:
-    """Undirected edges ``(src, dst)`` from each id to the least id sharing its normalised email."""
+    """Edges ``(customer_id, hub)`` from each id to the least id sharing its normalised email."""
     keyed = customers.select("customer_id", normalised_email().alias("_email")).filter(
         F.col("_email").isNotNull() & F.col("customer_id").isNotNull()
     ).distinct()
     hubs = keyed.groupBy("_email").agg(F.min("customer_id").alias("_hub"))
     star = keyed.join(hubs, "_email").filter(F.col("customer_id") != F.col("_hub"))
-    forward = star.select(F.col("customer_id").alias("src"), F.col("_hub").alias("dst"))
-    return forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, label)``: the least node id of each node's connected component."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    previous = None
-    for round_no in range(1, MAX_ROUNDS + 1):
-        offered = edges.join(labels, edges["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        updated = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-        changed = updated.filter(F.col("label") != F.col("_old")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {MAX_ROUNDS} rounds")
+    return star.select("customer_id", F.col("_hub").alias("hub"))
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
     """Per distinct customer id: ``cluster_id`` (least id of its component) and ``cluster_size``."""
     nodes = customers.select(F.col("customer_id").alias("node")).filter(F.col("node").isNotNull()).distinct()
-    labels = connected_labels(nodes, email_edges(customers))
+    linked = connected_components(email_edges(customers))
+    labels = nodes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     clustered = labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("cluster_id"), "cluster_size"

@@ -66,7 +66,9 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) ->
     Every row is kept independently with probability ``fraction``, so each
     stratum (NULL included) contributes Binomial(n, fraction) rows without a
     per-stratum sort or a driver-side list of strata; a stratum holding most
-    rows is sampled in parallel like any other. The draw depends on the seed
-    and on the input's partitioning, not on row values.
+    rows is sampled in parallel like any other. The draw is a hash of the seed
+    and the row's values, so it stays the same however the rows are partitioned;
+    rows equal in every column are kept or left together.
     """
-    return df.filter(F.rand(seed) < F.lit(fraction))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]), 11) / F.lit(float(1 << 53))
+    return df.filter(draw < F.lit(fraction))

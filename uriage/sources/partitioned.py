@@ -3,8 +3,8 @@
 The write uses Spark's dynamic partition overwrite: only the ``sale_month``
 partitions present in the DataFrame being written are replaced, all other
 months stay as they were, and writing the same rows again leaves the table
-unchanged. Rows are shuffled by month before the write so each month's files
-come from few tasks instead of one small file per task and month.
+unchanged. Rows are dealt by month before the write, so a month has few files; a
+large month is split over as many tasks as its size needs.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def write_monthly(df: DataFrame, path: str, ts: str = "sale_date") -> None:
     """Write ``df`` partitioned by sale month, replacing only the months it contains."""
     monthly = with_sale_month(df, ts)
     (
-        monthly.repartition(PARTITION)
+        monthly.hint("rebalance", PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
