@@ -121,7 +121,7 @@ def fingerprint_with_edits(documents: DataFrame) -> DataFrame:
     return (
         dealt.select("doc_id", "text", "_order", F.explode(copies).alias("_copy"))
         .select("_copy.*", "doc_id", "text", "_order")
-        .repartition(parts, "bucket")
+        .repartitionByRange(parts, "bucket")  # hashing would send several ranges to one task
         .sortWithinPartitions("bucket", "extra", "_order", "text")
         .mapInArrow(
             _with_next,
