@@ -8,10 +8,7 @@ from uriage.llm import lines
 
 def tokens(line):
     words = re.split(r"[\x20\x09-\x0D]+", line)
-    words = [w for w in words if w]
-    if not words:
-        return frozenset()
-    return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+    return frozenset(w for w in words if w)
 
 
 def brute_force(rows):
@@ -37,7 +34,7 @@ def test_equals_comparison_of_all_pairs(spark):
     def line():
         picked = list(rng.choice(base)) if rng.random() < 0.6 else rng.choices(words, k=rng.randint(0, 40))
         for _ in range(rng.choice([0, 0, 1, 1, 2, 3])):
-            where = rng.choice([0, len(picked), rng.randint(0, len(picked))])  # edits at an end cost one run of words
+            where = rng.choice([0, len(picked), rng.randint(0, len(picked))])
             picked[where : where + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 2))
         return rng.choice([" ", "  ", "\t"]).join(picked)
 
@@ -57,3 +54,21 @@ def test_odd_rows(spark):
     got = sorted((r["extra"], r["n_removed"], r["source_ids"], r["kept_text"]) for r in lines.remove_similar_lines(documents).collect())
     assert got == [(1, 0, [], text), (2, 0, [], text), (3, 0, [], text), (4, 2, [1], "")]
     assert lines.remove_similar_lines(documents.limit(0)).collect() == []
+
+
+def test_one_changed_word_inside_a_line(spark):
+    rows = [(1, "the quick brown fox jumps over the lazy dog near a barn"), (2, "the quick brown fox jumps over the lazy cat near a barn"), (3, "a b c d e"), (4, "a b x d e")]
+    got = {r["doc_id"]: (r["n_removed"], r["source_ids"]) for r in lines.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (0, []), 2: (1, [1]), 3: (0, []), 4: (0, [])}
+
+
+def test_lines_of_frequent_words(spark):
+    rng = random.Random(3)
+    words = [f"w{n}" for n in range(40)]  # each in far more lines than a rare word
+    rows = [(i, " ".join(rng.sample(words, rng.randint(4, 12)))) for i in range(600)]
+    for i in range(600, 900):
+        changed = rng.choice(rows)[1].split()
+        changed[rng.randrange(len(changed))] = rng.choice(words)
+        rows.append((i, " ".join(changed)))
+    got = {r["doc_id"]: (r["n_removed"], r["kept_text"]) for r in lines.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute_force(rows)

@@ -1,10 +1,14 @@
 """Remove lines that stand earlier in the corpus, also with small changes.
 
-This is an exact set-similarity join. A line's tokens are its runs of five words,
-ordered from rare to common. Two lines of the needed similarity must share a
-token among the first few of both, and where the first common one stands bounds
-how many can follow; so only lines that pass these prefix, positional and length
-filters are compared on their full sets.
+This is an exact set-similarity join. A line's tokens are its words, ordered from
+rare to common. Two lines of the needed similarity must share a token among the
+first few of both, and where the first common one stands bounds how many can
+follow; so only lines that pass these prefix, positional and length filters are
+compared on their full sets.
+
+Words that many lines have would bring too many unrelated lines together. But similar
+lines also share a second token if one more is looked at, so lines meet by a rare
+word alone and by a frequent one only together with another.
 
 Equal lines are settled first, by one grouping, so a line that stands in a third
 of all documents is one line from then on. What shares a token is compared with the
@@ -25,8 +29,8 @@ from pyspark.sql import functions as F
 
 from uriage.sources.scratch import fresh_dir
 
-WIDTH = 5
-COUNT_BITS = 14  # entries of the array of counts
+COUNT_BITS = 16  # entries of the array of counts
+RARE = 32  # a word that occurs no more often brings lines together by itself
 MAP_BITS = 18  # words of 64 bits in a bit map: 2 MB
 HASH_BITS = 63 - COUNT_BITS  # of a token; the bits above hold how common it is
 
@@ -58,22 +62,17 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _tokens(line: Column) -> Column:
-    """Hashes of all runs of ``WIDTH`` words; of the whole line if it has fewer; none without words."""
+    """Hashes of the words of a line, in order and with repetitions."""
     plain = F.split(line, " ")  # much faster than a pattern
     words = F.when(line.rlike(r"[\x09-\x0D]|^ |  | $"), F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")).otherwise(plain)
     words = F.when(line == "", F.array().cast("array<string>")).otherwise(words)
-
-    def runs(h: Column) -> Column:
-        long = F.transform(F.sequence(F.lit(0), F.size(h) - WIDTH), lambda i: F.xxhash64(*[h[i + j] for j in range(WIDTH)]))
-        return F.when(F.size(h) >= WIDTH, long).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<long>"))
-
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), runs)
+    return F.transform(words, lambda w: F.xxhash64(w))
 
 
 def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id, line_no, source_id``: the lines that have an equal or similar line earlier on.
 
-    Lines are similar if the Jaccard similarity of their sets of word runs is ``percent`` /
+    Lines are similar if the Jaccard similarity of their sets of words is ``percent`` /
     100 or more; case counts. Earlier means in a document of a smaller ``doc_id`` or further up in the
     same one; ``source_id`` is the document of such a line. Lines count from 0. Those
     without words match nothing, and neither do lines of documents without an id.
@@ -89,7 +88,9 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     counted = lines.select(F.explode(_tokens(F.col("line"))).alias("token")).groupBy(
         F.shiftrightunsigned("token", 64 - COUNT_BITS).cast("int").alias("at")
     ).count()
-    ranks = {r["at"]: i for i, r in enumerate(counted.orderBy("count", "at").collect())}  # a row per entry
+    entries = sorted((r["count"], r["at"]) for r in counted.collect())  # a row per entry
+    ranks = {at: i for i, (_, at) in enumerate(entries)}
+    frequent = sum(n <= RARE for n, _ in entries) << HASH_BITS  # tokens from here on
     common = F.split(F.lit(" ".join(str(ranks.get(i, 0)) for i in range(1 << COUNT_BITS))), " ").cast("array<long>")  # folded into a constant
 
     def ordered(line: Column) -> Column:
@@ -100,11 +101,23 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
         return F.sort_array(F.array_distinct(F.transform(_tokens(line), key)))
 
+    def needed(n: Column) -> Column:
+        """How many tokens a set of ``n`` has in common with any similar one, at least."""
+        return F.ceil(n * percent / 100).cast("int")
+
+    def keys(n: Column, prefix: Column) -> Column:
+        """What a set meets others by, and how many of its tokens can't be in common before that."""
+        def of(a: Column, i: Column) -> Column:
+            alone = F.array(F.struct(a.alias("token"), i.alias("at")))
+            pairs = F.transform(F.slice(prefix, i + 2, F.size(prefix)), lambda b, j: F.struct(F.xxhash64(a, b).alias("token"), (i + j).alias("at")))
+            return F.when(a < frequent, alone).when(needed(n) < 2, F.concat(alone, pairs)).otherwise(pairs)
+
+        return F.flatten(F.transform(F.slice(prefix, 1, n - needed(n) + 1), of))
+
     def parts(t: Column) -> Column:
         n = F.size(t)
-        prefix = F.floor(n - F.ceil(n * percent / 100) + 1).cast("int")
         alone = n * 100 < percent * (n + 1)  # of sets this small only equal ones are similar
-        few = F.when(alone, F.array().cast("array<long>")).otherwise(F.slice(t, 1, prefix))
+        few = F.when(alone, F.array().cast("array<long>")).otherwise(F.slice(t, 1, n - needed(n) + 2))
         return F.struct(F.xxhash64(t).alias("set_id"), n.alias("n"), few.alias("prefix"))
 
     # inline() also sees to it that a set is worked out once, not once per column.
@@ -113,12 +126,13 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     sets = stored(places.groupBy("set_id").agg(first, F.first("n").alias("n"), F.first("prefix").alias("prefix")), "sets")
 
-    # Tokens that several sets have near their beginning, each with the earliest of those sets.
-    repeated = sets.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1")
-    mixed = F.xxhash64("token")  # the upper bits of a token say how common it is
+    # Tokens, or pairs of them, that several sets have near their beginning, each with the earliest of those sets.
+    met = keys(F.col("n"), F.col("prefix"))
+    repeated = sets.select(F.explode(met["token"]).alias("token")).groupBy("token").count().filter("count > 1")
+    mixed = F.xxhash64("token")  # the upper bits of a single token say how common it is
     marked = _bit_map(repeated.select(mixed.alias("h")))
     postings = stored(
-        sets.select(F.posexplode("prefix").alias("at", "token"), "set_id", "first", "n")
+        sets.select(F.inline(met), "set_id", "first", "n")
         .filter(_may_have(marked, mixed)).select("token", F.struct("first", "set_id", "n", "at").alias("me")),
         "postings",
     )
