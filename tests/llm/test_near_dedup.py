@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs, on made-up texts."""
 
 import random
+from math import comb
 
 from uriage.llm import near_dedup
 
@@ -65,3 +66,11 @@ def test_similarity_of_signatures_is_close_to_that_of_sets():
         a, b = map(shingles, texts)
         packed = near_dedup.signatures(near_dedup.T.shingle_sets(near_dedup.pa.array(texts)))
         assert abs(near_dedup.similarity(packed[0], packed[1]) - len(a & b) / len(a | b)) < 0.12
+
+
+def test_estimate_loses_no_more_links_than_the_bands():
+    lanes, chance = near_dedup.LANES, 1 / 256
+    equal = 0.85 + 0.15 * chance  # of a lane, for two sets of similarity 0.85
+    low = [k for k in range(lanes + 1) if (k / lanes - chance) / (1 - chance) < near_dedup.lowest_estimate(85)]
+    by_estimate = sum(comb(lanes, k) * equal**k * (1 - equal) ** (lanes - k) for k in low)
+    assert by_estimate <= (1 - equal**near_dedup.ROWS) ** near_dedup.BANDS

@@ -29,6 +29,7 @@ from uriage.sources.scratch import fresh_dir
 
 LANES = 192  # minima kept in a signature, eight bits each
 BANDS, ROWS = 24, 5  # a pair of similarity 0.85 shares no band once in a million times, one of 0.8 once in 12,000
+MARGIN = 5.5  # standard deviations that an estimate may be too low; misses fewer links of 0.85 than the bands do
 BLOCK = 1024  # members of a bucket compared at once
 _MULTIPLIER = T._odd(np.random.default_rng(77), LANES).astype(np.uint32)
 _LANE = np.uint64(0x0101010101010101)
@@ -55,6 +56,11 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (equal - 1 / 256) / (1 - 1 / 256)
 
 
+def lowest_estimate(percent: int) -> float:
+    """The estimate from which pairs are compared on their full sets, for links of ``percent`` / 100 or more."""
+    return percent / 100 - MARGIN * (percent / 100 * (1 - percent / 100) / LANES) ** 0.5
+
+
 def _lanes(column: pa.Array) -> np.ndarray:
     column = column.cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
@@ -184,7 +190,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    floor = percent / 100 - 3.3 * (percent / 100 * (1 - percent / 100) / LANES) ** 0.5
+    floor = lowest_estimate(percent)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(
         texts.mapInArrow(_sign(width), "doc_id long, n_shingles long, digest binary, signature binary"), "signed"
