@@ -43,7 +43,14 @@ def test_sum_over_words_and_odd_rows(spark, network):
         for k, w in enumerate(words):
             ids = [network.word_input[words[j]] if 0 <= j < len(words) else scoring.INPUTS - 1 for j in (k - 2, k - 1, k + 1, k + 2)]
             z = np.tanh(np.concatenate([p["vectors"][j] for j in ids]) @ p["inner"] + p["inner_bias"]) @ p["outer"] + p["outer_bias"]
-            total += z[network.word_class[w]] - np.log(np.exp(z).sum()) + network.log_share[w]
+            total += z[network.word_class[w]] - np.log(np.exp(z).sum())
+            hidden = np.tanh(np.concatenate([p["vectors"][j] for j in ids]) @ p["inner"] + p["inner_bias"])
+            depth, leaf, at = int(network.depth[w]), int(network.leaf[w]), 1
+            for k in reversed(range(depth)):
+                right = (leaf >> k) & 1
+                fork = network.forks[(leaf >> depth << depth) + at]
+                total -= np.log1p(np.exp((1 - 2 * right) * (hidden @ fork[:-1] + fork[-1])))
+                at = 2 * at + right
         assert got[i]["n_words"] == len(words)
         assert got[i]["log_likelihood"] == pytest.approx(total, abs=1e-3)
     assert got[3]["mean_log_likelihood"] is None and got[0]["log_likelihood"] == got[6]["log_likelihood"]
@@ -53,3 +60,20 @@ def test_sum_over_words_and_odd_rows(spark, network):
 def test_empty_table(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert scoring.score(nothing, scoring.train(nothing)).collect() == []
+
+
+def test_jumbled_texts_of_many_words_score_lower(spark):
+    rng = random.Random(5)
+    kinds = [[f"k{k}n{n}" for n in range(500)] for k in range(6)]  # a word of one kind follows one of the kind before
+    text = lambda n: [rng.choice(kind) for _ in range(n) for kind in kinds]
+    rows = [(i, " ".join(text(100))) for i in range(2000)]
+    network = scoring.train(spark.createDataFrame(rows, "doc_id long, text string").repartition(2))
+    gains = []
+    for _ in range(50):
+        words = text(30)
+        found = []
+        for order in (words, rng.sample(words, len(words))):
+            hashed, at = scoring.hashed_words(scoring.pa.array([" ".join(order)]))
+            found.append(network.log_probabilities(hashed, scoring.windows(network, hashed, at)).mean())
+        gains.append(found[0] - found[1])
+    assert min(gains) > 0.5

@@ -5,9 +5,10 @@ the word itself were masked. The sum of the log-probabilities of all words of a
 text is its pseudo-log-likelihood: text that goes on as the corpus does scores high,
 jumbled words score low.
 
-A word's probability has two factors: that of its class, from the network, and its
-share of the class, from counts over the whole corpus. Frequent words are a class of
-their own. Words are hashed to a vocabulary of fixed size, so counts and network
+The context decides a word in two steps: first its class, then the word within the
+class, by a binary tree of which every fork weighs the context. Frequent words are a
+class of their own, the others share one with words about as frequent. Before training,
+the forks follow the words' counts over the whole corpus. Words are hashed to a vocabulary of fixed size, so counts and network
 have the same size for any corpus.
 
 Training passes over all texts. Every task trains the network on its own part, and
@@ -29,23 +30,26 @@ from uriage.llm import text as T
 
 SIDE = 2  # words seen on either side
 VOCABULARY_BITS = 18
-CLASSES, OWN_CLASS = 256, 192  # classes, and how many of them are a single word
+CLASSES, OWN_CLASS = 248, 192  # classes, and how many of them are a single word
 INPUTS, OWN_INPUT = 4096, 2047  # word vectors, and how many of them stand for a single word; the last marks the ends of a text
 VECTOR, HIDDEN = 16, 32
 MASKED_EVERY = 8  # one word in so many is predicted in a training pass
 ROUNDS = 2  # passes over the corpus, with the parameters averaged after each
 BATCH, RATE = 512, 0.05
 SHAPES = {"vectors": (INPUTS, VECTOR), "inner": (2 * SIDE * VECTOR, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
+WIDTH = HIDDEN + 1  # weights and bias of a fork
 
 
 @dataclass
 class WindowNetwork:
-    """The network's parameters and the class, vector and log-share in its class of every word."""
+    """The network's parameters, the forks of all classes, and the class, vector and leaf of every word."""
 
     parameters: dict[str, np.ndarray]
     word_class: np.ndarray
     word_input: np.ndarray
-    log_share: np.ndarray
+    leaf: np.ndarray
+    depth: np.ndarray
+    forks: np.ndarray
 
     @classmethod
     def untrained(cls, counts: np.ndarray) -> WindowNetwork:
@@ -53,14 +57,40 @@ class WindowNetwork:
         rank = np.empty(size, np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(size)
         word = np.arange(size)
-        word_class = np.where(rank < OWN_CLASS, rank, OWN_CLASS + word % (CLASSES - OWN_CLASS)).astype(np.int16)
+        # Four classes each of 4, 8, 16 ... words; the lower bits of a leaf are the way to it within its class.
+        leaf = np.maximum(rank - OWN_CLASS + 16, 16)
+        depth = np.where(rank < OWN_CLASS, 0, np.log2(leaf).astype(np.int64) - 2)
+        word_class = np.where(rank < OWN_CLASS, rank, OWN_CLASS + 4 * (depth - 2) + ((leaf >> depth) & 3)).astype(np.int16)
         word_input = np.where(rank < OWN_INPUT, rank, OWN_INPUT + word % (INPUTS - 1 - OWN_INPUT)).astype(np.int16)
         seen = counts + 1.0
         totals = np.bincount(word_class, seen, CLASSES)
         rng = np.random.default_rng(11)
         parameters = {n: (rng.standard_normal(s) * (0.1 if len(s) > 1 else 0)).astype(np.float32) for n, s in SHAPES.items()}
         parameters["outer_bias"] = np.log(totals / totals.sum()).astype(np.float32)
-        return cls(parameters, word_class, word_input, np.log(seen / totals[word_class]).astype(np.float32))
+        mass = np.full(1 << VOCABULARY_BITS, 1e-6)
+        mass[leaf[depth > 0]] = seen[depth > 0]
+        forks = np.zeros((1 << VOCABULARY_BITS, WIDTH), np.float32)
+        for d in range(2, VOCABULARY_BITS - 2):
+            first = (4 + np.arange(4)[:, None]) << d
+            below = mass[4 << d : 8 << d].reshape(4, -1)
+            for k in reversed(range(d)):
+                forks[first + (1 << k) + np.arange(1 << k), HIDDEN] = np.log(below[:, 1::2] / below[:, ::2])
+                below = below[:, 1::2] + below[:, ::2]
+        return cls(parameters, word_class, word_input, leaf, depth, forks)
+
+    def ways(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All forks on the ways to the words: the place of the word, the fork, and 1 where the way goes right."""
+        depth = self.depth[words]
+        of = np.repeat(np.arange(len(words)), depth)
+        level = np.arange(len(of)) - np.repeat(np.cumsum(depth) - depth, depth)
+        d, leaf = depth[of], self.leaf[words][of]
+        inner = leaf & ((1 << d) - 1)
+        return of, leaf - inner + (1 << level) + (inner >> (d - level)), (inner >> (d - level - 1)) & 1
+
+    def right(self, hidden: np.ndarray, of: np.ndarray, fork: np.ndarray) -> np.ndarray:
+        """The log-odds of going right at the forks."""
+        at = self.forks[fork]
+        return np.einsum("ij,ij->i", hidden[of], at[:, :HIDDEN]) + at[:, HIDDEN]
 
     def hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         p = self.parameters
@@ -77,8 +107,10 @@ class WindowNetwork:
         out = np.empty(len(words))
         for at in range(0, len(words), 4096):
             w = words[at : at + 4096]
-            found = self.log_classes(self.hidden(around[at : at + 4096])[1])
-            out[at : at + len(w)] = found[np.arange(len(w)), self.word_class[w]] + self.log_share[w]
+            hidden = self.hidden(around[at : at + 4096])[1]
+            of, fork, goes_right = self.ways(w)
+            within = -np.logaddexp(0, self.right(hidden, of, fork) * (1 - 2 * goes_right))
+            out[at : at + len(w)] = self.log_classes(hidden)[np.arange(len(w)), self.word_class[w]] + np.bincount(of, within, len(w))
         return out
 
     def step(self, words: np.ndarray, around: np.ndarray, squares: dict[str, np.ndarray]) -> None:
@@ -88,13 +120,27 @@ class WindowNetwork:
         error = np.exp(self.log_classes(hidden))
         error[np.arange(len(words)), self.word_class[words]] -= 1
         error /= len(words)
-        back = (error @ p["outer"].T) * (1 - hidden**2)
+        of, fork, goes_right = self.ways(words)
+        wrong = ((1 / (1 + np.exp(-self.right(hidden, of, fork))) - goes_right) / len(words)).astype(np.float32)
+        back = error @ p["outer"].T
+        if len(of):
+            starts = np.flatnonzero(np.diff(of, prepend=-1))
+            back[of[starts]] += np.add.reduceat(wrong[:, None] * self.forks[fork, :HIDDEN], starts)
+        back *= 1 - hidden**2
         vectors = np.zeros_like(p["vectors"])
         np.add.at(vectors, around.reshape(-1), (back @ p["inner"].T).reshape(-1, VECTOR))
         gradients = {"vectors": vectors, "inner": x.T @ back, "inner_bias": back.sum(0), "outer": hidden.T @ error, "outer_bias": error.sum(0)}
         for name, g in gradients.items():
             squares[name] += g * g
             p[name] -= RATE * g / np.sqrt(squares[name] + 1e-8)
+        if len(of):
+            order = np.argsort(fork, kind="stable")
+            starts = np.flatnonzero(np.diff(fork[order], prepend=-1))
+            met = fork[order][starts]
+            g = np.add.reduceat(wrong[order, None] * np.pad(hidden, ((0, 0), (0, 1)), constant_values=1)[of[order]], starts)
+            squares["forks"][met] += g * g
+            self.forks[met] -= RATE * g / np.sqrt(squares["forks"][met] + 4 / BATCH**2)  # what is seen once moves little
+            squares["visits"][met] += np.diff(starts, append=len(order))
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,8 +183,9 @@ def train(documents: DataFrame) -> WindowNetwork:
 
         def learn(batches: Iterator[pa.RecordBatch], sent=sent, turn=turn) -> Iterator[pa.RecordBatch]:
             start = sent.value
-            own = WindowNetwork({n: p.copy() for n, p in start.parameters.items()}, start.word_class, start.word_input, start.log_share)
+            own = WindowNetwork({n: p.copy() for n, p in start.parameters.items()}, start.word_class, start.word_input, start.leaf, start.depth, start.forks.copy())
             squares = {n: np.zeros_like(p) for n, p in own.parameters.items()}
+            squares |= {"forks": np.zeros_like(own.forks), "visits": np.zeros(len(own.forks))}
             seen = 0
             for batch in batches:
                 for part in T.slices(batch):
@@ -150,17 +197,28 @@ def train(documents: DataFrame) -> WindowNetwork:
                         own.step(words[pick], around[pick], squares)
                     seen += len(masked)
             if seen:
-                flat = np.concatenate([p.ravel() for p in own.parameters.values()]).astype(np.float64)
-                yield pa.RecordBatch.from_pydict({"at": np.arange(len(flat), dtype=np.int32), "value": flat * seen, "weight": np.full(len(flat), float(seen))})
-
-        parts = texts.mapInArrow(learn, "at int, value double, weight double").groupBy("at")
-        mean = parts.agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow()
+                flat = np.concatenate([p.ravel() for p in own.parameters.values()])
+                shared = np.pad(flat, (0, -len(flat) % WIDTH)).reshape(-1, WIDTH)
+                met = np.flatnonzero(squares["visits"])
+                at = np.concatenate([met, len(own.forks) + np.arange(len(shared))]).astype(np.int32)
+                weight = np.concatenate([squares["visits"][met], np.full(len(shared), float(seen))])
+                values = np.concatenate([own.forks[met], shared]) * weight[:, None]
+                for k in range(0, len(at), 10_000):
+                    part = slice(k, k + 10_000)
+                    columns = [at[part], weight[part], *values[part].astype(np.float32).T.copy()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["at", "weight", *names])
+
+        names = [f"v{i}" for i in range(WIDTH)]
+        parts = texts.mapInArrow(learn, ", ".join(["at int, weight double", *(f"{n} float" for n in names)])).groupBy("at")
+        mean = parts.agg(*[(F.sum(n) / F.sum("weight")).cast("float").alias(n) for n in names]).toArrow()
         if mean.num_rows:
-            flat = np.empty(mean.num_rows, np.float32)
-            flat[mean["at"].to_numpy()] = mean["value"].to_numpy()
-            cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])[:-1]
+            at, values = mean["at"].to_numpy(), np.stack([mean[n].to_numpy() for n in names], axis=1)
+            inner, forks = at < len(network.forks), network.forks.copy()
+            forks[at[inner]] = values[inner]
+            flat = values[~inner][np.argsort(at[~inner])].ravel()
+            cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])
             parameters = {n: x.reshape(s) for (n, s), x in zip(SHAPES.items(), np.split(flat, cuts))}
-            network = WindowNetwork(parameters, network.word_class, network.word_input, network.log_share)
+            network = WindowNetwork(parameters, network.word_class, network.word_input, network.leaf, network.depth, forks)
     return network
 
 
