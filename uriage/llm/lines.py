@@ -22,6 +22,7 @@ All steps are built-in column functions, groupings and joins.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 
 from uriage.sources.scratch import fresh_dir
 
-COUNT_BITS = 16  # entries of the array of counts
-RARE = 32  # a word that occurs no more often brings lines together by itself
+COUNT_BITS = 18  # entries of the array of counts
+RARE = 62  # a word that occurs no more often brings lines together by itself
 MAP_BITS = 18  # words of 64 bits in a bit map: 2 MB
 HASH_BITS = 63 - COUNT_BITS  # of a token; the bits above hold how common it is
 
@@ -50,6 +51,11 @@ def _bit_map(hashes: DataFrame) -> Column:
     return all_words.agg(pairs["word"]).scalar()
 
 
+def _level(count: int) -> int:
+    """A small number that grows with the count: two for each doubling."""
+    return int(2 * math.log2(count + 1))
+
+
 def _may_have(bits: Column, value: Column) -> Column:
     word = F.get(bits, F.shiftrightunsigned(value, 64 - MAP_BITS).cast("int"))
     return F.getbit(word, value.bitwiseAND(63).cast("int")) == 1
@@ -88,16 +94,15 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     counted = lines.select(F.explode(_tokens(F.col("line"))).alias("token")).groupBy(
         F.shiftrightunsigned("token", 64 - COUNT_BITS).cast("int").alias("at")
     ).count()
-    entries = sorted((r["count"], r["at"]) for r in counted.collect())  # a row per entry
-    ranks = {at: i for i, (_, at) in enumerate(entries)}
-    frequent = sum(n <= RARE for n, _ in entries) << HASH_BITS  # tokens from here on
-    common = F.split(F.lit(" ".join(str(ranks.get(i, 0)) for i in range(1 << COUNT_BITS))), " ").cast("array<long>")  # folded into a constant
+    levels = {r["at"]: _level(r["count"]) for r in counted.collect()}  # a row per entry
+    common = F.split(F.lit(" ".join(str(levels.get(i, 0)) for i in range(1 << COUNT_BITS))), " ").cast("array<long>")  # folded into a constant
+    frequent = _level(RARE + 1) << HASH_BITS  # tokens from here on
 
     def ordered(line: Column) -> Column:
         """The distinct tokens of a line, rare ones first."""
         def key(t: Column) -> Column:
-            rank = F.get(common, F.shiftrightunsigned(t, 64 - COUNT_BITS).cast("int"))
-            return F.shiftleft(rank, HASH_BITS).bitwiseOR(t.bitwiseAND((1 << HASH_BITS) - 1))
+            level = F.get(common, F.shiftrightunsigned(t, 64 - COUNT_BITS).cast("int"))
+            return F.shiftleft(level, HASH_BITS).bitwiseOR(t.bitwiseAND((1 << HASH_BITS) - 1))
 
         return F.sort_array(F.array_distinct(F.transform(_tokens(line), key)))
 
