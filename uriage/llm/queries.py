@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uriage.llm import bpe, chat, decontamination, fingerprints, lines, near_dedup, scoring, secrets, substrings, toxicity
+from uriage.llm import (
+    bpe,
+    chat,
+    decontamination,
+    filter_audit,
+    fingerprints,
+    lines,
+    near_dedup,
+    quality,
+    scoring,
+    secrets,
+    substrings,
+    toxicity,
+)
 from uriage.sources.tables import read_table
 
 #: The byte-level vocabulary file, in the folder that ``TOKENIZER_DIR`` names.
@@ -104,3 +117,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             F.length("formatted").cast("long").alias("formatted_chars"),
         )
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five common filters removes of each source, at every step of every order."""
+    flagged = filter_audit.flag_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.filter_interactions(flagged, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of every document, and whether it passes the quality rules."""
+    return quality.judge_documents(read_table(spark, folder, "documents"))
