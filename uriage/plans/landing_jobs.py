@@ -39,6 +39,11 @@ def extract_tables(spark: SparkSession, folder: str) -> DataFrame:
     return landing.file_status(_lines(spark, folder))
 
 
+def infer_landing_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of every well-formed landing file: the type that all of its values have, so extra columns load typed."""
+    return landing.column_types(_lines(spark, folder))
+
+
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sale rows of every well-formed landing sales.csv whose numbers all read."""
     return landing.typed_sales_lines(_lines(spark, folder))
