@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
+import pytest
+
 from uriage.streaming import jobs, sales_streams
 
 SCHEMA = "sale_id string, customer_id string, product_id string, quantity double, sale_date string, discount_rate double, received_at timestamp_ntz"
@@ -81,3 +83,60 @@ def test_kept_row_without_price_stops_the_stream_with_value_error(spark, tmp_pat
         assert "price" in str(exc)
     else:
         raise AssertionError("expected ValueError")
+
+
+# Received day, sale day and quantity of made-up lines; the allowance is seven days.
+RECEIVED = [
+    [(1, "2024-05-01", 1), (1, "2024-04-01", 1)],  # nothing is late on the first day
+    [(2, "2024-04-24", 2), (2, "2024-04-23", 1), (2, "2024-05-20", 1)],  # closed before 24 April
+    [(2, "2024-04-25", 1), (3, "2024-05-12", 1), (3, "2024-05-13", 5)],  # more of day 2; then closed before 13 May
+    [(4, "2024-05-13", 1), (4, "2024-05-01", 1), (4, "2024-04-23", 1)],
+]
+
+
+def test_days_close_behind_the_watermark_also_after_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
+    _, tables = _setup(spark, tmp_path)
+    source, out = tmp_path / "received", str(tmp_path / "closing")
+    for i, lines in enumerate(RECEIVED):
+        rows = [(f"s{i}{k}", "c1", "p1", float(n), day, 0.0, dt.datetime(2024, 5, d, 9)) for k, (d, day, n) in enumerate(lines)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(str(source / f"{i:04d}"))
+    with pytest.raises(sales_streams.StopRequested):
+        jobs.stream_closed_days(spark, str(source), tables, out, stop_in_batch=2)
+    found = {str(r.sale_day): tuple(r)[1:] for r in jobs.stream_closed_days(spark, str(source), tables, out).collect()}
+    assert found == {
+        "2024-05-01": (1, 100, 1), "2024-04-01": (1, 100, 0), "2024-04-24": (1, 200, 0), "2024-04-25": (1, 100, 0),
+        "2024-05-20": (1, 100, 0), "2024-05-13": (2, 600, 0),
+    }
+    closed = spark.read.parquet(f"{out}/closed").collect()
+    assert {(r.batch, str(r.sale_day), r.total_amount) for r in closed} == {
+        (1, "2024-04-01", 100), (2, "2024-04-24", 200), (2, "2024-04-25", 100), (2, "2024-05-01", 100)
+    }
+
+
+def _drop(spark, path, drop_id, files):
+    """Writes made-up CSV files of a drop as one arrival."""
+    text = {
+        "customers.csv": ["customer_id,name,email,age,prefecture", "C1,Aki,,30,Tokyo"],
+        "products.csv": ["product_id,product_name,category,unit_price", "P1,Pen,Office,100"],
+        "sales.csv": ["sale_id,customer_id,product_id,quantity,sale_date,discount_rate", "S1,C1,P1,2,2024-05-01,0"],
+    }
+    rows = [(drop_id, f, n, line) for f in files for n, line in enumerate(text[f], 1)]
+    spark.createDataFrame(rows, "drop_id string, file_name string, line_no int, line string").coalesce(1).write.parquet(str(path))
+
+
+def test_a_drop_that_arrives_in_parts_is_processed_once_when_it_is_complete(spark, tmp_path):
+    source, out = tmp_path / "drops", tmp_path / "out"
+    names = ["customers.csv", "products.csv", "sales.csv"]
+    _drop(spark, source / "0", "d1", names[:1])
+    _drop(spark, source / "1", "d2", names)
+    _drop(spark, source / "2", "d1", names[1:])
+    _drop(spark, source / "3", "d3", names[:2])
+    _drop(spark, source / "4", "d2", names)  # comes again
+    found = jobs.stream_landing_drops(spark, str(source), str(out), stop_in_batch=2, files_per_trigger=1).collect()
+    assert sorted(map(tuple, found)) == [("d1", "ok", 1, 200), ("d2", "ok", 1, 200), ("d3", "read_error", None, None)]
+    assert sorted(p.name for p in (out / "outputs").iterdir() if p.is_dir()) == ["drop_id=d1", "drop_id=d2"]
+    assert len([p for p in (out / "outputs" / "drop_id=d1").iterdir() if p.is_dir()]) == 4
+    _drop(spark, source / "5", "d3", names[2:])
+    found = jobs.stream_landing_drops(spark, str(source), str(out), stop_in_batch=None).collect()
+    assert ("d3", "ok", 1, 200) in map(tuple, found) and len(found) == 3

@@ -505,35 +505,3 @@ def median_age_by_prefecture(customers: DataFrame) -> DataFrame:
             F.median(age).cast("double").alias("median_age"),
         )
     )
-
-
-def watermarked_daily_sales(enriched: DataFrame, lateness_days: int = 7) -> DataFrame:
-    """Daily revenue as a stream with an event-time watermark would count it, one batch per received day.
-
-    Batches are calendar days of ``received_at`` in order (no receipt time
-    last). The watermark in force for a batch is the latest sale day among
-    all earlier batches minus ``lateness_days``; a row whose sale day is
-    before it is late: not counted, but reported in ``late_rows`` of its day.
-    The watermark per batch comes from a running maximum over the per-batch
-    maxima, a table with one row per received day, so rows are never sorted.
-    """
-    rows = enriched.select(
-        _day("received_at").alias("_batch"), _day().alias("sale_day"), "total_amount"
-    )
-    batches = rows.groupBy("_batch").agg(F.max("sale_day").alias("_batch_max"))
-    earlier = Window.orderBy(F.asc_nulls_last("_batch")).rowsBetween(Window.unboundedPreceding, -1)
-    marks = batches.select(
-        "_batch", F.date_sub(F.max("_batch_max").over(earlier), lateness_days).alias("_watermark")
-    )
-    judged = rows.join(marks, rows["_batch"].eqNullSafe(marks["_batch"]), "left").withColumn(
-        "_late", F.coalesce(F.col("sale_day") < F.col("_watermark"), F.lit(False))
-    )
-    return (
-        judged.groupBy("sale_day")
-        .agg(
-            F.count_if(~F.col("_late")).alias("sale_count"),
-            F.sum(F.when(~F.col("_late"), F.col("total_amount"))).cast("long").alias("total_amount"),
-            F.count_if(F.col("_late")).alias("late_rows"),
-        )
-        .filter(F.col("sale_count") > 0)
-    )

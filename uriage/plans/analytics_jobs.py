@@ -406,25 +406,6 @@ SELECT category, count(*) AS lines, count(*) FILTER (WHERE delay > 3) AS late_li
 FROM delays GROUP BY category"""
 
 
-def watermarked_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return A.watermarked_daily_sales(enriched_sales(spark, folder), lateness_days=7)
-
-
-WATERMARKED_DAILY_SALES_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
-r AS (SELECT CAST(received_at AS DATE) AS batch, CAST(sale_date AS DATE) AS sale_day, total_amount FROM enriched),
-b AS (SELECT batch, max(sale_day) AS bmax FROM r GROUP BY batch),
-w AS (
-    SELECT b1.batch, max(b2.bmax) - INTERVAL 7 DAY AS wm
-    FROM b b1 LEFT JOIN b b2 ON b2.batch < b1.batch
-    GROUP BY b1.batch
-),
-j AS (SELECT r.*, coalesce(r.sale_day < w.wm, false) AS late FROM r LEFT JOIN w ON r.batch IS NOT DISTINCT FROM w.batch)
-SELECT sale_day, count(*) FILTER (WHERE NOT late) AS sale_count,
-       CAST(sum(total_amount) FILTER (WHERE NOT late) AS BIGINT) AS total_amount,
-       count(*) FILTER (WHERE late) AS late_rows
-FROM j GROUP BY sale_day HAVING count(*) FILTER (WHERE NOT late) > 0"""
-
-
 def _basket_table(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     ensure_checkpoint_dir(spark)
     table = B.baskets(cleaned_sales(spark, folder)).checkpoint()

@@ -196,11 +196,17 @@ def drop_outcomes(files: DataFrame, enriched: DataFrame, failures: DataFrame) ->
 def write_drop_outputs(enriched_ok: DataFrame, out_dir: str) -> None:
     """Write the enriched rows and the three reports of every ok drop, one folder per drop.
 
-    Each output is partitioned by ``drop_id``, so drop ``D`` finds its files
-    under ``<output>/drop_id=D``; a drop that failed has no folder.
+    Drop ``D`` has its own folder ``drop_id=D`` with a folder ``output=<file name>`` for each of the
+    four; a drop that failed has none. Rows are dealt by drop before they are written, so a
+    small drop has one file for each output.
     """
     base = out_dir.rstrip("/")
-    write_csv(enriched_ok, f"{base}/sales_enriched.csv", partition_by=["drop_id"])
+
+    def write(rows: DataFrame, name: str, order_by: list | None = None) -> None:
+        dealt = rows.withColumn("output", F.lit(name)).hint("rebalance", "drop_id")
+        write_csv(dealt, base, partition_by=["drop_id", "output"], order_by=order_by)
+
+    write(enriched_ok, "sales_enriched.csv")
     customer = (
         enriched_ok.dropna(subset=["customer_id", "name"])
         .groupBy("drop_id", "customer_id", "name")
@@ -218,11 +224,9 @@ def write_drop_outputs(enriched_ok: DataFrame, out_dir: str) -> None:
         .groupBy("drop_id", "sale_date")
         .agg(F.count("sale_id").alias("sale_count"), F.sum("total_amount").alias("total_amount"))
     )
-    write_csv(customer, f"{base}/customer_summary.csv", partition_by=["drop_id"],
-              order_by=[F.desc("total_amount"), "customer_id", "name"])
-    write_csv(category, f"{base}/category_summary.csv", partition_by=["drop_id"],
-              order_by=[F.desc("total_amount"), "category"])
-    write_csv(daily, f"{base}/daily_sales.csv", partition_by=["drop_id"], order_by=["sale_date"])
+    write(customer, "customer_summary.csv", [F.desc("total_amount"), "customer_id", "name"])
+    write(category, "category_summary.csv", [F.desc("total_amount"), "category"])
+    write(daily, "daily_sales.csv", ["sale_date"])
 
 
 def etl_per_drop(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

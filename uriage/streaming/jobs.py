@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of arriving files.
 
 ``source`` holds one sub-folder per arrival (for sales lines, Parquet files
-with the ``purchases`` columns; for landing drops, one Parquet file of a
-drop's lines per sub-folder). ``folder`` holds the ``customers`` and
+with the ``purchases`` columns; for landing drops, Parquet files that hold the
+lines of whole CSV files). ``folder`` holds the ``customers`` and
 ``products`` tables. Each job keeps its sink and checkpoint under ``out_dir``
 (a fresh folder under the session's checkpoint folder when not given), runs
 until every file present has been processed, and returns its final sink.
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uriage.functions.values import calendar_day
+from uriage.operators import lateness
 from uriage.operators.versions import latest_versions
 from uriage.plans import landing_jobs
 from uriage.plans.core_jobs import ENRICHED_SALES_SQL_CTE, MERGE_AND_ENRICH_SQL
@@ -111,27 +112,64 @@ def stream_restart_recovery(
     )
 
 
+def stream_closed_days(
+    spark: SparkSession, source: str, folder: str, out_dir: str | None = None, allowance: int = 7, stop_in_batch: int | None = None
+) -> DataFrame:
+    """Daily revenue from a stream that closes a day ``allowance`` days behind the latest sale day.
+
+    Lines for a day that was closed when they were received are ignored but counted. Each
+    batch appends the days that it closes, with their final totals, to ``<out>/closed``. What
+    the stream must remember is a row per day of receipt and sale day in ``<out>/days``;
+    a batch reads what earlier batches wrote there. Returns the totals of all days, open ones too.
+    """
+    out = _out(spark, out_dir, "stream-closing")
+    customers, products = _dims(spark, folder)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = lateness.received_totals(S.enriched_batch(batch, customers, products))
+        before = S.read_appended(spark, f"{out}/days", before=batch_id)
+        S.append_batch_folder(lateness.judged(totals, before, allowance), f"{out}/days", batch_id)
+        closed = lateness.closed_days(S.read_appended(spark, f"{out}/days", before=batch_id + 1), allowance)
+        done = S.read_appended(spark, f"{out}/closed", before=batch_id)
+        S.append_batch_folder(closed if done is None else closed.join(done, "sale_day", "left_anti"), f"{out}/closed", batch_id)
+        if batch_id == stop_in_batch:
+            raise S.StopRequested(f"stopped in batch {batch_id}")
+
+    S.run_until_caught_up(S.arriving_files(spark, source, FILES_PER_TRIGGER), on_batch, f"{out}/checkpoint")
+    return lateness.day_totals(S.read_appended(spark, f"{out}/days"))
+
+
 def stream_landing_drops(
-    spark: SparkSession, source: str, out_dir: str | None = None, stop_in_batch: int | None = 1, drops_per_trigger: int = 4
+    spark: SparkSession, source: str, out_dir: str | None = None, stop_in_batch: int | None = 1, files_per_trigger: int = 24
 ) -> DataFrame:
     """Run the whole job once per arriving landing drop, surviving a stop and restart.
 
-    Each batch's drops are cleaned and enriched per drop as in the per-drop
-    batch job; usable drops get their CSV outputs under ``<out>/outputs``
-    (partitioned by ``drop_id``, replaced per drop if a batch runs again) and
-    every drop's outcome row goes to the batch's folder of ``<out>/outcomes``.
-    A failed drop writes no outputs.
+    A drop is processed by the batch in which the last of its three files arrives. Until then
+    its lines wait in ``<out>/waiting``, where each batch leaves what the next one must
+    know. Usable drops get their CSV outputs in a folder of their own under ``<out>/outputs``,
+    and every drop's outcome goes to ``<out>/outcomes``. A failed drop writes no outputs, and
+    files that come again for a processed drop are ignored. Drops that still wait when
+    all files are read are returned as read errors, but are processed if the rest arrives later.
     """
     out = _out(spark, out_dir, "stream-drops")
-    outcomes, checkpoint = f"{out}/outcomes", f"{out}/checkpoint"
+    outcomes, waiting, checkpoint = f"{out}/outcomes", f"{out}/waiting", f"{out}/checkpoint"
+    last_batch = 0
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The drops' lines are staged first: the per-drop job reads them many
-        # times, and a stored table keeps that plan off the stream's source.
+        nonlocal last_batch
+        last_batch = batch_id
+        lines = batch
+        if batch_id:
+            done = S.read_appended(spark, outcomes, before=batch_id).select("drop_id")
+            lines = lines.unionByName(spark.read.parquet(f"{waiting}/batch={batch_id - 1}")).join(done, "drop_id", "left_anti")
+        arrived = F.count_distinct(F.when(F.col("file_name").isin(*landing.DROP_FILES), F.col("file_name")))
+        complete = lines.groupBy("drop_id").agg((arrived == len(landing.DROP_FILES)).alias("complete"))
+        # The lines are stored first: the per-drop job reads them many times.
         staged = f"{out}/staged/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(staged)
-        lines = spark.read.parquet(staged)
-        files, enriched, failures = landing_jobs.clean_drops(landing.landing_lines(lines))
+        lines.join(complete, "drop_id").write.mode("overwrite").parquet(staged)
+        S.append_batch_folder(spark.read.parquet(staged).filter("NOT complete").drop("complete"), waiting, batch_id)
+        ready = spark.read.parquet(staged).filter("complete").drop("complete")
+        files, enriched, failures = landing_jobs.clean_drops(landing.landing_lines(ready))
         enriched.write.mode("overwrite").parquet(f"{staged}-enriched")
         stored = spark.read.parquet(f"{staged}-enriched")
         S.append_batch_folder(landing_jobs.drop_outcomes(files, stored, failures), outcomes, batch_id)
@@ -140,17 +178,17 @@ def stream_landing_drops(
         if stop_in_batch is not None and batch_id == stop_in_batch:
             raise S.StopRequested(f"stopped in batch {batch_id}")
 
-    def run(stop_at: int | None) -> None:
-        nonlocal stop_in_batch
-        stop_in_batch = stop_at
-        S.run_until_caught_up(S.arriving_files(spark, source, drops_per_trigger), on_batch, checkpoint)
+    def run() -> None:
+        S.run_until_caught_up(S.arriving_files(spark, source, files_per_trigger), on_batch, checkpoint)
 
     try:
-        run(stop_in_batch)
+        run()
     except S.StopRequested:
-        pass
-    run(None)
-    return S.read_appended(spark, outcomes)
+        stop_in_batch = None
+        run()
+    processed = S.read_appended(spark, outcomes)
+    left = spark.read.parquet(f"{waiting}/batch={last_batch}").select("drop_id").distinct()
+    return processed.unionByName(left.withColumn("status", F.lit("read_error")), allowMissingColumns=True)
 
 
 # Reference SQL (DuckDB dialect) for the final sinks: once every arrival has
@@ -161,6 +199,20 @@ STREAM_DAILY_SALES_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """
 SELECT CAST(sale_date AS DATE) AS sale_day, count(*) AS sale_count, CAST(sum(total_amount) AS BIGINT) AS total_amount
 FROM enriched GROUP BY 1"""
 
+STREAM_CLOSED_DAYS_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """,
+r AS (SELECT CAST(received_at AS DATE) AS batch, CAST(sale_date AS DATE) AS sale_day, total_amount FROM enriched),
+b AS (SELECT batch, max(sale_day) AS bmax FROM r GROUP BY batch),
+w AS (
+    SELECT b1.batch, max(b2.bmax) - INTERVAL 7 DAY AS wm
+    FROM b b1 LEFT JOIN b b2 ON b2.batch < b1.batch
+    GROUP BY b1.batch
+),
+j AS (SELECT r.*, coalesce(r.sale_day < w.wm, false) AS late FROM r LEFT JOIN w ON r.batch IS NOT DISTINCT FROM w.batch)
+SELECT sale_day, count(*) FILTER (WHERE NOT late) AS sale_count,
+       CAST(sum(total_amount) FILTER (WHERE NOT late) AS BIGINT) AS total_amount,
+       count(*) FILTER (WHERE late) AS late_rows
+FROM j GROUP BY sale_day HAVING count(*) FILTER (WHERE NOT late) > 0"""
+
 STREAM_CUSTOMER_TOTALS_SQL = "WITH " + ENRICHED_SALES_SQL_CTE + """
 SELECT customer_id, count(*) AS purchase_count, CAST(sum(total_amount) AS BIGINT) AS total_amount, max(sale_date) AS last_sale
 FROM enriched GROUP BY 1"""

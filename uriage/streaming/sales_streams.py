@@ -7,8 +7,8 @@ rewrites identically:
 
 * append sinks write batch ``n`` to ``<sink>/batch=<n>``, replacing that
   folder if the batch runs again after a failure;
-* keyed sinks are a :class:`VersionedTable` whose version ``n`` is built from
-  the version before it and batch ``n``'s partial aggregate.
+* keyed sinks do the same with the batch's partial result, one row per key, and
+  combine the rows of equal keys when they are read.
 
 Progress (which files each batch holds) is in the stream's checkpoint folder,
 so a stopped or crashed job restarted on the same checkpoint resumes where it
@@ -28,7 +28,6 @@ from pyspark.errors import StreamingQueryException
 from uriage.functions.values import calendar_day
 from uriage.operators import audit
 from uriage.plans import sales as steps
-from uriage.streaming.versioned import VersionedTable
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -84,9 +83,12 @@ def append_batch_folder(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
 
-def read_appended(spark: SparkSession, sink: str) -> DataFrame:
-    """All rows appended to ``sink``, without the batch column."""
-    return spark.read.parquet(sink).drop("batch")
+def read_appended(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
+    """The rows appended to ``sink``, or only those of batches ``before`` one (None if it is the first)."""
+    if before == 0:
+        return None
+    rows = spark.read.parquet(sink)
+    return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
 
 
 def enriched_batch(batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -129,23 +131,17 @@ def upsert_keyed(
     *,
     files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Keep ``merge(previous ∪ partial(batch))`` current in a keyed sink; returns the final table.
+    """Add every batch's ``partial`` result to a keyed sink; returns the sink, read through ``merge``.
 
     ``partial`` reduces a batch to one row per key; ``merge`` combines rows of
-    equal key (sums, maxima, latest version), so applying it to the previous
-    table plus a batch's partial gives the new table.
+    equal key (sums, maxima, latest version). A batch only writes its own rows.
     """
-    table = VersionedTable(spark, sink)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = partial(batch)
-        table.commit(batch_id, lambda prev: merge(part if prev is None else prev.unionByName(part)))
-
-    run_until_caught_up(arriving_files(spark, source, files_per_trigger), on_batch, checkpoint)
-    final = table.read()
-    if final is None:
-        raise ValueError(f"no sales lines arrived under {source}")
-    return final
+    run_until_caught_up(
+        arriving_files(spark, source, files_per_trigger),
+        lambda batch, batch_id: append_batch_folder(partial(batch), sink, batch_id),
+        checkpoint,
+    )
+    return merge(read_appended(spark, sink))
 
 
 def daily_totals_partial(enriched: DataFrame) -> DataFrame:
