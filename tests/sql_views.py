@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("customers", "products", "purchases", "inbound_csv")
+TABLES = ("customers", "products", "purchases", "sale_channels", "inbound_csv")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
