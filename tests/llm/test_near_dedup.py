@@ -74,3 +74,25 @@ def test_estimate_loses_no_more_links_than_the_bands():
     low = [k for k in range(lanes + 1) if (k / lanes - chance) / (1 - chance) < near_dedup.lowest_estimate(85)]
     by_estimate = sum(comb(lanes, k) * equal**k * (1 - equal) ** (lanes - k) for k in low)
     assert by_estimate <= (1 - equal**near_dedup.ROWS) ** near_dedup.BANDS
+
+
+def test_a_block_of_near_copies_returns_fewer_links_than_members():
+    rng = random.Random(2)
+    base = rng.choices([f"w{n}" for n in range(5000)], k=400)
+    texts = []
+    for _ in range(150):  # each differs from most others by just too much or just little enough
+        words = list(base)
+        for k in rng.sample(range(400), 7):
+            words[k] = rng.choice(base)
+        texts.append(" ".join(words))
+    pa = near_dedup.pa
+    sets = near_dedup.T.shingle_sets(pa.array(texts))
+    n = len(sets)
+    rows = pa.record_batch({
+        "cell": pa.array([1] * n), "side": pa.array([2] * n), "band_no": pa.array([0] * n), "rep": pa.array(range(n)),
+        "component": pa.array(range(n)), "signature": pa.array([s.tobytes() for s in near_dedup.signatures(sets)]),
+        "shingles": pa.array([s.view("int64") for s in sets]),
+    })
+    links = [r for batch in near_dedup._apart(near_dedup.lowest_estimate(85), 85)([rows]) for r in batch.to_pylist()]
+    expected = brute_force(list(enumerate(texts)), 85)
+    assert 0 < len(links) < n == len(links) + len({c for _, c, _ in expected.values()})

@@ -10,7 +10,8 @@ confirmed on their full shingle sets.
 Groups of copies may be huge, so pairs within a bucket are never listed. Equal
 sets collapse to one representative. Every bucket first compares its members
 with one hub; what is then linked is contracted, and only members of a bucket
-that are still apart are compared with one another, block by block.
+that are still apart are compared with one another, block by block. A block returns no
+more links than it has members.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ from pyspark.sql import functions as F
 
 from uriage.llm import text as T
 from uriage.operators.components import connected_components
+from uriage.operators.joins import keyed_join
 from uriage.sources.scratch import fresh_dir
 
 LANES = 192  # minima kept in a signature, eight bits each
 BANDS, ROWS = 24, 5  # a pair of similarity 0.85 shares no band once in a million times, one of 0.8 once in 12,000
 MARGIN = 5.5  # standard deviations that an estimate may be too low; misses fewer links of 0.85 than the bands do
 BLOCK = 1024  # members of a bucket compared at once
+BLOCK_SHINGLES = 1 << 22  # and about how many shingles they have together
 _MULTIPLIER = T._odd(np.random.default_rng(77), LANES).astype(np.uint32)
 _LANE = np.uint64(0x0101010101010101)
 
@@ -111,30 +114,52 @@ def _close(floor: float):
     return close
 
 
-def _apart(floor: float):
-    """Close pairs of different components within runs of equal ``cell``; rows come sorted by it."""
+def _root(parents: dict[int, int], x: int) -> int:
+    while parents.setdefault(x, x) != x:
+        parents[x] = x = parents[parents[x]]
+    return x
 
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
+
+def _apart(floor: float, percent: int):
+    """Links between different components within runs of equal ``cell``; rows come sorted by it.
+
+    Pairs that come close by their signatures are compared on their full sets, unless links found
+    before already join them. So there are fewer links than rows, however many pairs there are.
+    """
+
+    def links(rows: pa.Table) -> pa.RecordBatch:
         ids, comps = rows["rep"].to_numpy(), rows["component"].to_numpy()
-        bands, left, right = rows["band_no"][0].as_py(), rows["side"].to_numpy() != 1, rows["side"].to_numpy() != 0
+        bands, side = rows["band_no"][0].as_py(), rows["side"].to_numpy()
         lanes = _lanes(rows["signature"].combine_chunks())
-        found: list[np.ndarray] = []
-        others = np.flatnonzero(right)
-        for i in np.flatnonzero(left):
-            j = others[(comps[others] != comps[i])]
-            if rows["side"][0].as_py() == 2:
+        sets = rows["shingles"].combine_chunks()
+        ends, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+        of = lambda i: values[ends[i] : ends[i + 1]]
+        parents: dict[int, int] = {}
+        found: list[tuple[int, int]] = []
+        others = np.flatnonzero(side != 0)
+        for i in np.flatnonzero(side != 1):
+            j = others[comps[others] != comps[i]]
+            if side[i] == 2:
                 j = j[j > i]
             j = j[similarity(lanes[i], lanes[j]) >= floor]
-            if len(j):  # a pair is reported by the first band that it shares
-                same = (lanes[j, : bands * ROWS] == lanes[i, : bands * ROWS]).reshape(len(j), bands, ROWS).all(axis=2).any(axis=1)
-                j = j[~same]
-                found.append(np.stack([np.full(len(j), ids[i]), ids[j]]))
-        both = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], ["a", "b"])
+            if not len(j):
+                continue
+            # A pair is compared by the first band that it shares.
+            same = (lanes[j, : bands * ROWS] == lanes[i, : bands * ROWS]).reshape(len(j), bands, ROWS).all(axis=2).any(axis=1)
+            for k in j[~same].tolist():
+                a, b = _root(parents, int(comps[i])), _root(parents, int(comps[k]))
+                if a == b:
+                    continue
+                common = len(np.intersect1d(of(i), of(k), assume_unique=True))
+                if 100 * common >= percent * (len(of(i)) + len(of(k)) - common):
+                    parents[a] = b
+                    found.append((int(ids[i]), int(ids[k])))
+        both = np.array(found, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
     def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches, "cell"):
-            yield pairs(rows)
+            yield links(rows)
 
     return apart
 
@@ -226,8 +251,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
         .withColumn("component", F.coalesce("component", "rep"))
     )
     open_ = placed.groupBy("band").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low != _high")
-    placed = placed.join(open_.select("band"), "band").join(signature, "rep")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = stored(placed.join(open_.select("band"), "band"), "placed")
+    sets = _texts_of(texts, placed.select(F.col("rep").alias("doc_id")).distinct(), width, stored, "more-sets")
+    sizes = placed.join(sets.select(F.col("doc_id").alias("rep"), F.size("shingles").alias("_size")), "rep")
+    sizes = sizes.groupBy("band").agg(F.sum("_size").alias("_shingles"))
+    placed = placed.join(sizes, "band").join(signature, "rep").join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("_shingles") / BLOCK_SHINGLES)).cast("int")
     mine = F.pmod(F.xxhash64("rep"), blocks).cast("int")
     # A block meets itself (side 2) and each other block once, as the left (0) or the right side (1).
     cells = F.transform(
@@ -239,13 +268,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
     )
     cells = (
         placed.withColumn("_blocks", blocks).withColumn("_mine", mine)
-        .select("band_no", "rep", "component", "signature", F.explode(cells).alias("_cell"))
-        .select("_cell.*", "band_no", "rep", "component", "signature")
+        .select("band_no", "rep", "component", "signature", "shingles", F.explode(cells).alias("_cell"))
+        .select("_cell.*", "band_no", "rep", "component", "signature", "shingles")
         .repartition("cell").sortWithinPartitions("cell")
     )
-    rest = stored(cells.mapInArrow(_apart(floor), "a long, b long").distinct(), "rest")
-    ends = rest.select(F.col("a").alias("doc_id")).union(rest.select("b")).distinct()
-    second = _confirm(rest, _texts_of(texts, ends, width, stored, "more-sets"), percent)
+    second = stored(cells.mapInArrow(_apart(floor, percent), "a long, b long"), "second")
 
     edges = copies.toDF("a", "b").union(first).union(second)
     components = connected_components(edges).withColumnRenamed("node", "doc_id")
@@ -258,5 +285,5 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5) ->
 
 
 def _texts_of(texts: DataFrame, ids: DataFrame, width: int, stored, name: str) -> DataFrame:
-    """The stored shingle sets of some documents."""
-    return stored(texts.join(ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles array<long>"), name)
+    """The stored shingle sets of some documents. Their ids are broadcast if they are few, so that texts stay where they are."""
+    return stored(keyed_join(texts, ids, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, shingles array<long>"), name)
