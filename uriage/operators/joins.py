@@ -6,9 +6,8 @@ values, and a text key never equals a numeric one.
 
 Join strategy, chosen per call:
 
-* A dimension whose projected size is *checked* to be small (one bounded job
-  reading at most ``max_rows + 1`` rows) is broadcast, so the fact side is
-  never shuffled.
+* A dimension whose projected size is *checked* to be small (one aggregate of its rows
+  and bytes) is broadcast, so the fact side is never shuffled.
 * Otherwise the join is a shuffle join salted on hot keys: keys holding at
   least ``hot_fraction`` of the fact rows are found with a partially
   aggregated count, each hot key's fact rows are spread over
@@ -47,11 +46,9 @@ def _approx_row_bytes(df: DataFrame) -> Column:
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` of data.
 
-    Runs one job over ``df.limit(max_rows + 1)``, so its cost is bounded
-    whatever the size of ``df``.
+    Runs one aggregate, which sends a single row per partition.
     """
-    probe = df.limit(max_rows + 1)
-    row = probe.agg(F.count(F.lit(1)).alias("n"), F.sum(_approx_row_bytes(df)).alias("b")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_approx_row_bytes(df)).alias("b")).first()
     return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
