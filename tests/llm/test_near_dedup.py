@@ -82,7 +82,7 @@ def test_a_block_of_near_copies_returns_fewer_links_than_members():
     texts = []
     for _ in range(150):  # each differs from most others by just too much or just little enough
         words = list(base)
-        for k in rng.sample(range(400), 7):
+        for k in rng.sample(range(400), rng.choice([2, 4, 6])):
             words[k] = rng.choice(base)
         texts.append(" ".join(words))
     pa = near_dedup.pa
