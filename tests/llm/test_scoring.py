@@ -77,3 +77,30 @@ def test_jumbled_texts_of_many_words_score_lower(spark):
             found.append(network.log_probabilities(hashed, scoring.windows(network, hashed, at)).mean())
         gains.append(found[0] - found[1])
     assert min(gains) > 0.5
+
+
+def test_packed_changes_add_up_to_the_weighted_mean(spark, network):
+    draw = np.random.default_rng(3)
+    at = np.sort(draw.choice(5000, 800, replace=False))
+    parts = [(at[draw.random(800) < 0.7], float(w)) for w in (1, 3, 10)]
+    total, weight, batches = np.zeros((5000, scoring.WIDTH)), np.zeros(5000), []
+    for rows, w in parts:
+        change = draw.standard_normal((len(rows), scoring.WIDTH)) * draw.random((len(rows), 1))
+        batches.append(scoring.pack(rows, np.full(len(rows), w), change))
+        total[rows] += w * change
+        weight[rows] += w
+    found = np.zeros_like(total)
+    for batch in scoring._add_up(batches):
+        for r in batch.to_pylist():
+            packed = np.frombuffer(r["changes"], scoring._CHANGE)
+            found[r["block"] * scoring.PACKED + packed["row"].astype(int)] = packed["values"] * packed["scale"][:, None]
+    met = weight > 0
+    assert np.abs(found[met] - total[met] / weight[met, None]).max() < 0.05 and not found[~met].any()
+
+    # Scores hardly depend on the rounding of the changes.
+    words, rows = scoring.hashed_words(scoring.pa.array([" ".join(sentences(random.Random(9), 40))]))
+    around = scoring.windows(network, words, rows)
+    exact = network.log_probabilities(words, around).mean()
+    forks = network.forks + np.abs(network.forks).max(axis=1, keepdims=True) * draw.uniform(-0.5, 0.5, network.forks.shape) / 127
+    rounded = scoring.WindowNetwork(network.parameters, network.word_class, network.word_input, network.leaf, network.depth, forks)
+    assert abs(rounded.log_probabilities(words, around).mean() - exact) < 0.01

@@ -12,7 +12,8 @@ the forks follow the words' counts over the whole corpus. Words are hashed to a
 have the same size for any corpus.
 
 Training passes over all texts. Every task trains the network on its own part, and
-Spark averages the parameters, weighted by the words that each task predicted.
+Spark averages the changes, weighted by the words that each task predicted. A change is
+sent as one byte for each number and a scale for each fork, for many forks in one value.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ ROUNDS = 2  # passes over the corpus, with the parameters averaged after each
 BATCH, RATE = 512, 0.05
 SHAPES = {"vectors": (INPUTS, VECTOR), "inner": (2 * SIDE * VECTOR, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
 WIDTH = HIDDEN + 1  # weights and bias of a fork
+PACKED = 256  # forks whose changes are sent and added up together
 
 
 @dataclass
@@ -166,6 +168,40 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.int32()), "n": pa.array(n, pa.int64())})
 
 
+_CHANGE = np.dtype([("row", np.uint8), ("weight", np.float32), ("scale", np.float32), ("values", np.int8, WIDTH)])
+
+
+def pack(at: np.ndarray, weight: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    """``block, changes``: weighted changes of the parameter rows ``at`` (ascending), one value for each block of rows."""
+    packed = np.empty(len(at), _CHANGE)
+    packed["row"], packed["weight"] = at % PACKED, weight
+    packed["scale"] = np.abs(change).max(axis=1) / 127 + 1e-30
+    packed["values"] = np.rint(change / packed["scale"][:, None])
+    starts = np.flatnonzero(np.diff(at // PACKED, prepend=-1))
+    changes = [packed[i:j].tobytes() for i, j in zip(starts, [*starts[1:], len(at)])]
+    return pa.RecordBatch.from_arrays([pa.array(at[starts] // PACKED, pa.int32()), pa.array(changes, pa.binary())], ["block", "changes"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean change of each parameter row, packed again; all changes of a block are in one task."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, changes in zip(batch.column("block").to_pylist(), batch.column("changes")):
+            found = np.frombuffer(changes.as_buffer(), _CHANGE)
+            total = sums.setdefault(block, np.zeros((PACKED, WIDTH + 1)))
+            total[found["row"], :WIDTH] += found["values"] * (found["scale"] * found["weight"])[:, None]
+            total[found["row"], WIDTH] += found["weight"]
+    for block, total in sums.items():
+        met = np.flatnonzero(total[:, WIDTH])
+        yield pack(block * PACKED + met, total[met, WIDTH], total[met, :WIDTH] / total[met, WIDTH:])
+
+
+def _rows(parameters: dict[str, np.ndarray]) -> np.ndarray:
+    """All parameters but the forks, in rows as wide as a fork."""
+    flat = np.concatenate([p.ravel() for p in parameters.values()])
+    return np.pad(flat, (0, -len(flat) % WIDTH)).reshape(-1, WIDTH)
+
+
 def train(documents: DataFrame) -> WindowNetwork:
     """A network trained on all texts of ``documents``; null and empty texts teach nothing.
 
@@ -197,28 +233,21 @@ def train(documents: DataFrame) -> WindowNetwork:
                         own.step(words[pick], around[pick], squares)
                     seen += len(masked)
             if seen:
-                flat = np.concatenate([p.ravel() for p in own.parameters.values()])
-                shared = np.pad(flat, (0, -len(flat) % WIDTH)).reshape(-1, WIDTH)
                 met = np.flatnonzero(squares["visits"])
-                at = np.concatenate([met, len(own.forks) + np.arange(len(shared))]).astype(np.int32)
-                weight = np.concatenate([squares["visits"][met], np.full(len(shared), float(seen))])
-                values = np.concatenate([own.forks[met], shared]) * weight[:, None]
-                for k in range(0, len(at), 10_000):
-                    part = slice(k, k + 10_000)
-                    columns = [at[part], weight[part], *values[part].astype(np.float32).T.copy()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["at", "weight", *names])
-
-        names = [f"v{i}" for i in range(WIDTH)]
-        parts = texts.mapInArrow(learn, ", ".join(["at int, weight double", *(f"{n} float" for n in names)])).groupBy("at")
-        mean = parts.agg(*[(F.sum(n) / F.sum("weight")).cast("float").alias(n) for n in names]).toArrow()
-        if mean.num_rows:
-            at, values = mean["at"].to_numpy(), np.stack([mean[n].to_numpy() for n in names], axis=1)
-            inner, forks = at < len(network.forks), network.forks.copy()
-            forks[at[inner]] = values[inner]
-            flat = values[~inner][np.argsort(at[~inner])].ravel()
-            cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])
-            parameters = {n: x.reshape(s) for (n, s), x in zip(SHAPES.items(), np.split(flat, cuts))}
-            network = WindowNetwork(parameters, network.word_class, network.word_input, network.leaf, network.depth, forks)
+                shared = _rows(own.parameters) - _rows(start.parameters)
+                yield pack(met, squares["visits"][met], own.forks[met] - start.forks[met])
+                yield pack(len(own.forks) + np.arange(len(shared)), np.full(len(shared), seen), shared)
+
+        changes = texts.mapInArrow(learn, "block int, changes binary").repartition("block").mapInArrow(_add_up, "block int, changes binary").toArrow()
+        forks, shared = network.forks.copy(), _rows(network.parameters)
+        for block, packed in zip(changes["block"].to_pylist(), changes["changes"].to_pylist()):
+            found = np.frombuffer(packed, _CHANGE)
+            first = block * PACKED
+            rows, first = (forks, first) if first < len(forks) else (shared, first - len(forks))
+            rows[first + found["row"].astype(np.int64)] += found["values"] * found["scale"][:, None]
+        cuts = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])
+        parameters = {n: x.reshape(s) for (n, s), x in zip(SHAPES.items(), np.split(shared.ravel(), cuts))}
+        network = WindowNetwork(parameters, network.word_class, network.word_input, network.leaf, network.depth, forks)
     return network
 
 
