@@ -106,13 +106,26 @@ class WindowNetwork:
 
     def log_probabilities(self, words: np.ndarray, around: np.ndarray) -> np.ndarray:
         """The log-probability of each word given the inputs around it."""
-        out = np.empty(len(words))
+        out = np.empty(len(words), np.float32)
+        order = np.argsort(-self.depth[words], kind="stable")  # so that the words with a fork at some level come first
         for at in range(0, len(words), 4096):
-            w = words[at : at + 4096]
-            hidden = self.hidden(around[at : at + 4096])[1]
-            of, fork, goes_right = self.ways(w)
-            within = -np.logaddexp(0, self.right(hidden, of, fork) * (1 - 2 * goes_right))
-            out[at : at + len(w)] = self.log_classes(hidden)[np.arange(len(w)), self.word_class[w]] + np.bincount(of, within, len(w))
+            places = order[at : at + 4096]
+            w = words[places]
+            hidden = self.hidden(around[places])[1]
+            z = hidden @ self.parameters["outer"] + self.parameters["outer_bias"]
+            z -= z.max(axis=1, keepdims=True)
+            found = z[np.arange(len(w)), self.word_class[w]]
+            found -= np.log(np.exp(z, out=z).sum(axis=1))
+            depth, leaf = self.depth[w], self.leaf[w]
+            for level in range(depth[0]):
+                n = int(np.searchsorted(-depth, -level))
+                d, end = depth[:n], leaf[:n]
+                inner = end & ((1 << d) - 1)
+                weights = self.forks[end - inner + (1 << level) + (inner >> (d - level))]
+                odds = np.einsum("ij,ij->i", hidden[:n], weights[:, :HIDDEN]) + weights[:, HIDDEN]
+                odds *= 2 * ((inner >> (d - level - 1)) & 1) - 1
+                found[:n] += np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+            out[places] = found
         return out
 
     def step(self, words: np.ndarray, around: np.ndarray, squares: dict[str, np.ndarray]) -> None:
