@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uriage.llm import text as T
 from uriage.sources.scratch import fresh_dir
 
 COUNT_BITS = 18  # entries of the array of counts
@@ -198,19 +199,20 @@ def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     Rows that share a ``doc_id`` count as one text, and a row without an id stays whole.
     All rows and columns stay, except that columns of the four new names are replaced.
     """
-    gone = similar_lines(documents.select("doc_id", "text"), percent).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line_no").alias("_gone"), F.array_sort(F.collect_set("source_id")).alias("source_ids")
+    out = documents.drop("n_lines", "n_removed", "source_ids", "kept_text")
+    found, gone = T.free_name("_id", out.columns), T.free_name("_gone", out.columns)
+    removed = similar_lines(documents.select("doc_id", "text"), percent).groupBy(F.col("doc_id").alias(found)).agg(
+        F.collect_set("line_no").alias(gone), F.array_sort(F.collect_set("source_id")).alias("source_ids")
     )
-    out = documents.drop("n_lines", "n_removed", "source_ids", "kept_text", "_id", "_gone")
-    joined = out.join(gone, F.col("doc_id").cast("long") == F.col("_id"), "left")
+    joined = out.join(removed, F.col("doc_id").cast("long") == F.col(found), "left")
     lines = F.split("text", "\n")
-    stays = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
+    stays = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
     kept = F.array_join(_let(lines, lambda x: _let(stays(x), lambda i: F.transform(i, lambda k: x[k]))), "\n")
     n_lines = F.coalesce(F.size(lines), F.lit(0)).cast("long")
     return joined.select(
         *[F.col(f"`{c}`") for c in out.columns],
         F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("source_ids", F.array().cast("array<long>")).alias("source_ids"),
-        F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("kept_text"),
+        F.when(F.col(gone).isNull(), F.col("text")).otherwise(kept).alias("kept_text"),
     )

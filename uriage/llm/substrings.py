@@ -138,7 +138,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in T.slices(batch):
             sizes, gone, kept = [], [], []
-            spans = part.column("_spans")
+            *rest, spans = part.columns
             for text, found in zip(part.column("text").to_pylist(), spans):
                 words = WORD.findall(text or "")
                 sizes.append(len(words))
@@ -151,10 +151,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     words = [w for w, s in zip(words, stays.tolist()) if s]
                 gone.append(sizes[-1] - len(words))
                 kept.append(" ".join(words))
-            rest = part.drop_columns(["_spans"])
             yield pa.RecordBatch.from_arrays(
-                [*rest.columns, pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())],
-                [*rest.schema.names, "n_words", "n_removed", "kept_text"],
+                [*rest, pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())],
+                [*part.schema.names[:-1], "n_words", "n_removed", "kept_text"],
             )
 
 
@@ -188,13 +187,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         F.when(F.col("_code").isNull(), F.col("count")).otherwise(1).alias("count"),
     )
     first = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("anchor", "_code"))
+    out = documents.drop("n_words", "n_removed", "kept_text")
+    found, spans = T.free_name("_id", out.columns), T.free_name("_spans", out.columns)
     later = (
         single.withColumn("_first", first)
         .filter(F.col("_code").isNull() | (F.struct("doc_id", "start") != F.col("_first")))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("_spans"))
-        .withColumnRenamed("doc_id", "_id")
+        .groupBy(F.col("doc_id").alias(found)).agg(F.collect_list(F.struct("start", "count")).alias(spans))
     )
-    out = documents.drop("n_words", "n_removed", "kept_text", "_spans")
     new = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
-    joined = out.join(later, F.col("doc_id").cast("long") == F.col("_id"), "left").drop("_id")
+    joined = out.join(later, F.col("doc_id").cast("long") == F.col(found), "left").drop(found)
     return joined.mapInArrow(_cut, StructType([*out.schema.fields, *new]))
