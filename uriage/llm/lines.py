@@ -6,17 +6,20 @@ first few of both, and where the first common one stands bounds how many can
 follow; so only lines that pass these prefix, positional and length filters are
 compared on their full sets.
 
-Words that many lines have would bring too many unrelated lines together. But similar
-lines also share a second token if one more is looked at, so lines meet by a rare
-word alone and by a frequent one only together with another.
+Each set also carries a map of 64 bits that tells how many words two sets can't have in
+common. It holds back nearly all unrelated pairs before any text is read.
+
+Lines meet by each rare word. Words that many lines have would bring too many together.
+But similar lines also share a second token if one more is looked at, so lines meet by a
+frequent word only together with another, and there first with the earliest line.
 
 Equal lines are settled first, by one grouping, so a line that stands in a third
-of all documents is one line from then on. What shares a token is compared with the
-earliest line that has it. Only lines which that doesn't remove meet the others.
+of all documents is one line from then on. A line is then compared with its closest
+candidate. Only lines which that doesn't remove are compared with the others.
 
 How common a token is comes from counts over the whole corpus, held in an array
 of fixed size; a shared entry makes a token look more common and changes no
-result. The same goes for the bit maps that hold back rows which can't match.
+result. The same goes for the bit map that holds back lines which no pair names.
 All steps are built-in column functions, groupings and joins.
 """
 
@@ -24,6 +27,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +37,7 @@ from uriage.llm import text as T
 from uriage.sources.scratch import fresh_dir
 
 COUNT_BITS = 18  # entries of the array of counts
-RARE = 62  # a word that occurs no more often brings lines together by itself
+RARE = 254  # a word that occurs no more often brings lines together by itself
 MAP_BITS = 18  # words of 64 bits in a bit map: 2 MB
 HASH_BITS = 63 - COUNT_BITS  # of a token; the bits above hold how common it is
 
@@ -68,12 +73,10 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _tokens(line: Column) -> Column:
-    """Hashes of the words of a line, in order and with repetitions."""
-    plain = F.split(line, " ")  # much faster than a pattern
-    words = F.when(line.rlike(r"[\x09-\x0D]|^ |  | $"), F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")).otherwise(plain)
-    words = F.when(line == "", F.array().cast("array<string>")).otherwise(words)
-    return F.transform(words, lambda w: F.xxhash64(w))
+def _words(line: Column) -> Column:
+    """The words of a line, in order and with repetitions, and an empty string for each space too many."""
+    other = [F.contains(line, F.lit(c)) for c in "\t\v\f\r"]  # much faster than a pattern
+    return F.split(F.when(reduce(or_, other), F.translate(line, "\t\v\f\r", "    ")).otherwise(line), " ")
 
 
 def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -92,102 +95,129 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     lines = _lines(documents)
-    counted = lines.select(F.explode(_tokens(F.col("line"))).alias("token")).groupBy(
-        F.shiftrightunsigned("token", 64 - COUNT_BITS).cast("int").alias("at")
+    counted = lines.select(F.explode(_words(F.col("line"))).alias("word")).filter("word != ''").groupBy(
+        F.shiftrightunsigned(F.xxhash64("word"), 64 - COUNT_BITS).cast("int").alias("at")
     ).count()
     levels = {r["at"]: _level(r["count"]) for r in counted.collect()}  # a row per entry
     common = F.split(F.lit(" ".join(str(levels.get(i, 0)) for i in range(1 << COUNT_BITS))), " ").cast("array<long>")  # folded into a constant
     frequent = _level(RARE + 1) << HASH_BITS  # tokens from here on
 
-    def ordered(line: Column) -> Column:
-        """The distinct tokens of a line, rare ones first."""
-        def key(t: Column) -> Column:
-            level = F.get(common, F.shiftrightunsigned(t, 64 - COUNT_BITS).cast("int"))
-            return F.shiftleft(level, HASH_BITS).bitwiseOR(t.bitwiseAND((1 << HASH_BITS) - 1))
-
-        return F.sort_array(F.array_distinct(F.transform(_tokens(line), key)))
+    def token(word: Column) -> Column:
+        level = F.get(common, F.shiftrightunsigned(F.xxhash64(word), 64 - COUNT_BITS).cast("int"))
+        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << HASH_BITS) - 1))
 
     def needed(n: Column) -> Column:
         """How many tokens a set of ``n`` has in common with any similar one, at least."""
         return F.ceil(n * percent / 100).cast("int")
 
+    def odd_bits(tokens: Column) -> Column:
+        """64 bits, each set if an odd number of tokens fall on it."""
+        bit = lambda t: F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))
+        return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(bit(t)))
+
+    n, tokens = F.size("tokens"), F.col("tokens")
+    alone = n * 100 < percent * (n + 1)  # of sets this small only equal ones are similar
+    places = stored(
+        lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+        .select("doc_id", "line_no", F.sort_array(F.array_remove(F.array_distinct(F.transform(_words(F.col("line")), token)), token(F.lit("")))).alias("tokens"))
+        .select(
+            "doc_id", "line_no", F.xxhash64("tokens").alias("set_id"), n.alias("n"),
+            odd_bits(tokens).alias("bits"),
+            F.when(alone, F.array().cast("array<long>")).otherwise(F.slice(tokens, 1, n - needed(n) + 2)).alias("prefix"),
+        ),
+        "places",
+    )
+
+    def sets(having: Column) -> DataFrame:
+        """The distinct sets among the places, each as the first line that has it."""
+        facts = [F.first(c).alias(c) for c in ("n", "bits", "prefix")]
+        found = places.filter(having).groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), *facts)
+        return found.select("first.*", "n", "bits", "prefix")
+
+    def earlier(a: str, b: str) -> Column:
+        """Whether line ``b`` comes before line ``a``."""
+        same = F.col(f"{b}.doc_id") == F.col(f"{a}.doc_id")
+        return (F.col(f"{b}.doc_id") < F.col(f"{a}.doc_id")) | (same & (F.col(f"{b}.line_no") < F.col(f"{a}.line_no")))
+
+    def unlike(a: str, b: str) -> Column:
+        """How many tokens only one of two sets has, at least."""
+        return F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits")))
+
+    def fits(a: str, b: str) -> Column:
+        """Length, positional and bit filter for two sets whose first common token this is."""
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+        most = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
+        return ((100 + percent) * most >= percent * (n + m)) & ((100 + percent) * (n + m - unlike(a, b)) >= 2 * percent * (n + m))
+
+    def pair(a: str, b: str) -> list[Column]:
+        ends = [F.struct(f"{x}.doc_id", f"{x}.line_no").alias(name) for x, name in ((a, "a"), (b, "b"))]
+        return [*ends, (unlike(a, b) / (F.col(f"{a}.n") + F.col(f"{b}.n"))).alias("unlike")]
+
+    # Rare tokens: so few lines have one that all of them can meet.
+    rare = (
+        sets(F.get("prefix", F.lit(0)) < frequent)
+        .select("doc_id", "line_no", "n", "bits", F.posexplode("prefix").alias("at", "token"))
+        .filter((F.col("token") < frequent) & (F.col("at") <= F.col("n") - needed(F.col("n"))))
+    )
+    met = rare.alias("me").join(rare.alias("other"), (F.col("me.token") == F.col("other.token")) & earlier("me", "other") & fits("me", "other"))
+    by_rare = stored(met.select(*pair("me", "other")).distinct(), "by-rare")
+
+    # Frequent ones: pairs of tokens, and first only the earliest line that has the pair.
     def keys(n: Column, prefix: Column) -> Column:
         """What a set meets others by, and how many of its tokens can't be in common before that."""
         def of(a: Column, i: Column) -> Column:
             alone = F.array(F.struct(a.alias("token"), i.alias("at")))
             pairs = F.transform(F.slice(prefix, i + 2, F.size(prefix)), lambda b, j: F.struct(F.xxhash64(a, b).alias("token"), (i + j).alias("at")))
-            return F.when(a < frequent, alone).when(needed(n) < 2, F.concat(alone, pairs)).otherwise(pairs)
+            some = F.when(needed(n) < 2, F.concat(alone, pairs)).otherwise(pairs)
+            return F.when(a < frequent, F.slice(some, 1, 0)).otherwise(some)
 
         return F.flatten(F.transform(F.slice(prefix, 1, n - needed(n) + 1), of))
 
-    def parts(t: Column) -> Column:
-        n = F.size(t)
-        alone = n * 100 < percent * (n + 1)  # of sets this small only equal ones are similar
-        few = F.when(alone, F.array().cast("array<long>")).otherwise(F.slice(t, 1, n - needed(n) + 2))
-        return F.struct(F.xxhash64(t).alias("set_id"), n.alias("n"), few.alias("prefix"))
-
-    # inline() also sees to it that a set is worked out once, not once per column.
-    described = F.filter(F.transform(F.array(ordered(F.col("line"))), parts), lambda s: s["n"] > 0)
-    places = stored(lines.select("doc_id", "line_no", F.inline(described)), "places")
-    first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    sets = stored(places.groupBy("set_id").agg(first, F.first("n").alias("n"), F.first("prefix").alias("prefix")), "sets")
-
-    # Tokens, or pairs of them, that several sets have near their beginning, each with the earliest of those sets.
-    met = keys(F.col("n"), F.col("prefix"))
-    repeated = sets.select(F.explode(met["token"]).alias("token")).groupBy("token").count().filter("count > 1")
-    mixed = F.xxhash64("token")  # the upper bits of a single token say how common it is
-    marked = _bit_map(repeated.select(mixed.alias("h")))
+    me = F.struct("doc_id", "line_no", "n", "bits", "at").alias("me")
     postings = stored(
-        sets.select(F.inline(met), "set_id", "first", "n")
-        .filter(_may_have(marked, mixed)).select("token", F.struct("first", "set_id", "n", "at").alias("me")),
+        sets(F.element_at("prefix", F.when(F.size("prefix") > 0, -1)) >= frequent)
+        .select("doc_id", "line_no", "n", "bits", F.inline(keys(F.col("n"), F.col("prefix")))).select("token", me),
         "postings",
     )
     hubs = postings.groupBy("token").agg(F.min("me").alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     shared = stored(postings.join(hubs.select("token", "hub"), "token"), "shared")
 
-    def fits(a: str, b: str) -> Column:
-        """Length and positional filter for two sets whose first common token this is."""
-        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-        most = F.least(n - F.col(f"{a}.at"), m - F.col(f"{b}.at"))
-        return (100 + percent) * most >= percent * (n + m)
-
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        """The later sets of the pairs that are similar as a whole, with the earliest document found."""
-        pairs = stored(pairs.distinct(), f"{name}-pairs")
-        ends = pairs.select("a.*").union(pairs.select("b.*")).distinct()
-        begins = _bit_map(ends.select(F.xxhash64("first.doc_id", "first.line_no").alias("h")))
+        """The later lines of the pairs that are similar as a whole, with the earliest document found."""
+        pairs = stored(pairs.select("a", "b").distinct(), f"{name}-pairs")
+        ends = pairs.select(F.col("a").alias("place")).union(pairs.select("b")).distinct()
+        marked = _bit_map(ends.select(F.xxhash64("place.doc_id", "place.line_no").alias("h")))
         full = stored(
-            lines.filter(_may_have(begins, F.xxhash64("doc_id", "line_no")))
-            .select(F.struct("doc_id", "line_no").alias("first"), ordered(F.col("line")).alias("tokens"))
-            .join(ends, "first").select("set_id", "tokens"),
-            f"{name}-sets",
+            lines.filter(_may_have(marked, F.xxhash64("doc_id", "line_no")))
+            .select(F.struct("doc_id", "line_no").alias("place"), "line").join(ends, "place", "left_semi"),
+            f"{name}-lines",
         )
-        both = F.size(F.array_intersect("_a", "_b"))
+        words = {end: F.array_remove(F.array_distinct(_words(F.col(f"line_{end}"))), "") for end in "ab"}
+        for end in "ab":
+            pairs = pairs.join(full.select(F.col("place").alias(end), F.col("line").alias(f"line_{end}")), end)
+        compared = pairs.select("a", "b", *[w.alias(f"words_{end}") for end, w in words.items()])
+        both = F.size(F.array_intersect("words_a", "words_b"))
         return stored(
-            pairs.select(F.col("a.set_id").alias("set_id"), F.col("b.set_id").alias("_other"), F.col("b.first.doc_id").alias("source_id"))
-            .join(full.withColumnRenamed("tokens", "_a"), "set_id")
-            .join(full.select(F.col("set_id").alias("_other"), F.col("tokens").alias("_b")), "_other")
-            .filter((100 + percent) * both >= percent * (F.size("_a") + F.size("_b")))
-            .groupBy("set_id").agg(F.min("source_id").alias("source_id")),
+            compared.filter((100 + percent) * both >= percent * (F.size("words_a") + F.size("words_b")))
+            .groupBy("a").agg(F.min("b.doc_id").alias("source_id")),
             name,
         )
 
-    def pair(a: str, b: str) -> list[Column]:
-        return [F.struct(f"{x}.first", f"{x}.set_id").alias(n) for x, n in ((a, "a"), (b, "b"))]
-
-    later = F.col("me.first") > F.col("hub.first")
-    settled = confirmed(shared.filter(later & fits("me", "hub")).select(*pair("me", "hub")), "settled")
-    rest = shared.filter(later).join(settled, F.col("me.set_id") == F.col("set_id"), "left_anti")
+    # Most lines that have a similar one are settled by the most similar candidate; only the others meet them all.
+    closest = by_rare.groupBy("a").agg(F.min(F.struct("unlike", "b")).alias("best")).select("a", "best.b")
+    first_met = shared.filter(earlier("me", "hub") & fits("me", "hub")).select(*pair("me", "hub")).select("a", "b")
+    settled = confirmed(closest.union(first_met), "settled")
+    known = settled.select("a")
+    rest = shared.select("token", "me", "hub", F.struct("me.doc_id", "me.line_no").alias("a")).filter(earlier("me", "hub")).join(known, "a", "left_anti")
     others = shared.select("token", F.col("me").alias("other"))
-    earlier = (F.col("other.first") < F.col("me.first")) & (F.col("other.set_id") != F.col("hub.set_id"))
-    near = settled.union(confirmed(rest.join(others, "token").filter(earlier & fits("me", "other")).select(*pair("me", "other")), "others"))
-    found = sets.select("set_id", "first").join(near, "set_id", "left")
-    is_first = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no"))
-    return (
-        places.select("set_id", "doc_id", "line_no").join(found, "set_id")
-        .filter(~is_first | F.col("source_id").isNotNull())
-        .select("doc_id", "line_no", F.when(is_first, F.col("source_id")).otherwise(F.col("first.doc_id")).alias("source_id"))
-    )
+    by_frequent = rest.join(others, "token").filter(earlier("me", "other") & fits("me", "other")).select(*pair("me", "other"))
+    tried = closest.union(first_met)
+    left = by_rare.join(known, "a", "left_anti").select("a", "b").union(by_frequent.select("a", "b")).join(tried, ["a", "b"], "left_anti")
+    near = settled.union(confirmed(left, "others"))
+
+    firsts = places.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    copies = places.select("set_id", "doc_id", "line_no").join(firsts, "set_id").filter(F.struct("doc_id", "line_no") != F.col("first"))
+    return copies.select("doc_id", "line_no", F.col("first.doc_id").alias("source_id")).union(near.select("a.*", "source_id"))
 
 
 def remove_similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
