@@ -62,7 +62,8 @@ def test_one_changed_word_inside_a_line(spark):
     assert got == {1: (0, []), 2: (1, [1]), 3: (0, []), 4: (0, [])}
 
 
-def test_lines_of_frequent_words(spark):
+def test_lines_of_frequent_words(spark, monkeypatch):
+    monkeypatch.setattr(lines, "RARE", 62)  # so that few lines are enough
     rng = random.Random(3)
     words = [f"w{n}" for n in range(40)]  # each in far more lines than a rare word
     rows = [(i, " ".join(rng.sample(words, rng.randint(4, 12)))) for i in range(600)]

@@ -37,7 +37,7 @@ from uriage.llm import text as T
 from uriage.sources.scratch import fresh_dir
 
 COUNT_BITS = 18  # entries of the array of counts
-RARE = 254  # a word that occurs no more often brings lines together by itself
+RARE = 1022  # a word that occurs no more often brings lines together by itself: so many comparisons cost less than the pairs of words would
 MAP_BITS = 18  # words of 64 bits in a bit map: 2 MB
 HASH_BITS = 63 - COUNT_BITS  # of a token; the bits above hold how common it is
 
@@ -98,13 +98,13 @@ def similar_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     counted = lines.select(F.explode(_words(F.col("line"))).alias("word")).filter("word != ''").groupBy(
         F.shiftrightunsigned(F.xxhash64("word"), 64 - COUNT_BITS).cast("int").alias("at")
     ).count()
-    levels = {r["at"]: _level(r["count"]) for r in counted.collect()}  # a row per entry
+    levels = {r["at"]: _level(r["count"]) << HASH_BITS for r in counted.collect()}  # a row per entry
     common = F.split(F.lit(" ".join(str(levels.get(i, 0)) for i in range(1 << COUNT_BITS))), " ").cast("array<long>")  # folded into a constant
     frequent = _level(RARE + 1) << HASH_BITS  # tokens from here on
 
     def token(word: Column) -> Column:
         level = F.get(common, F.shiftrightunsigned(F.xxhash64(word), 64 - COUNT_BITS).cast("int"))
-        return F.shiftleft(level, HASH_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << HASH_BITS) - 1))
+        return level.bitwiseOR(F.xxhash64(word).bitwiseAND((1 << HASH_BITS) - 1))
 
     def needed(n: Column) -> Column:
         """How many tokens a set of ``n`` has in common with any similar one, at least."""
