@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from uriage.functions import values
 from uriage.operators import analytics, identity, sketches
 from uriage.plans import batch_job
-from uriage.sources import csv_files, landing, partitioned
+from uriage.sources import csv_files, landing, partitioned, scratch
 
 
 def landing_table(spark, files):
@@ -125,3 +126,14 @@ def test_a_large_month_can_be_split(spark, tmp_path):
         spark.conf.set(size, before)
     assert len([f for f in os.listdir(tmp_path / "t" / "sale_month=2024-01") if f.endswith(".parquet")]) > 1
     assert spark.read.parquet(str(tmp_path / "t")).count() == 200_000
+
+
+def test_what_a_stored_table_shuffled_leaves_the_disk_at_once(spark, tmp_path):
+    on_disk = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = on_disk()
+    kept = scratch.stored(spark.range(10_000).repartition(4, "id"), str(tmp_path / "numbers"))
+    deadline = time.monotonic() + 10
+    while on_disk() > before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert on_disk() <= before
+    assert kept.count() == 10_000
