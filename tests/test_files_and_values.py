@@ -137,3 +137,15 @@ def test_what_a_stored_table_shuffled_leaves_the_disk_at_once(spark, tmp_path):
         time.sleep(0.1)
     assert on_disk() <= before
     assert kept.count() == 10_000
+
+
+def test_a_part_is_checked_for_its_mark_without_being_read_whole(spark, tmp_path):
+    csv_files.write_csv(spark.range(1000).repartition(2), str(tmp_path / "marked"))
+    (tmp_path / "plain.csv").write_bytes(b"id\r\n1")
+    limit = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(limit, "10")  # a part that is loaded as one value fails from here on
+    try:
+        assert [r.has_bom for r in csv_files.parts_start_with_bom(spark, str(tmp_path / "marked")).collect()] == [True, True]
+        assert [r.has_bom for r in csv_files.parts_start_with_bom(spark, str(tmp_path / "plain.csv")).collect()] == [False]
+    finally:
+        spark.conf.unset(limit)
