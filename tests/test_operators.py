@@ -11,8 +11,10 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from uriage.functions import checks
 from uriage.functions import values as V
 from uriage.operators import coverage, joins, sketches, versions
 from uriage.sources import partitioned
@@ -140,3 +142,20 @@ def test_monthly_table_rerun_replaces_only_its_months(spark, tmp_path):
 def test_cast_int_strict_truncates(spark, value):
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(V.cast_int_strict("x")).first()[0] == math.trunc(value)
+
+
+def test_hot_keys_are_looked_for_in_the_counted_table_and_change_no_row(spark):
+    fact = spark.createDataFrame([(k, i) for i, k in enumerate(["a"] * 9 + ["b", None])], "k string, i int")
+    dim = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    joined = joins.keyed_join(fact, dim, "k", "inner", max_rows=0, rows_per_bucket=2, counted=fact.filter("k = 'a'"))
+    assert sorted(r.v for r in joined.collect()) == [1] * 9 + [2, 3]
+
+
+def test_failures_are_filtered_out_before_a_join_that_they_do_not_need(spark, monkeypatch):
+    plans = []
+    aggregate = DataFrame.agg
+    monkeypatch.setattr(DataFrame, "agg", lambda df, *c: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or aggregate(df, *c))
+    rows = spark.range(5).withColumnRenamed("id", "k")
+    with pytest.raises(ValueError, match="too large: 2 row"):
+        checks.raise_if_any(rows.join(spark.range(9), F.col("k") == F.col("id")), {"too large": F.col("k") > 2})
+    assert plans[0].index("Join") < plans[0].index("> 2")
