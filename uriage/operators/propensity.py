@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uriage.functions.values import calendar_day
+from uriage.sources.scratch import fresh_dir, stored
 
 RECENT = (15, 30, 60, 120, 240)  # days over which purchase days are counted
 FEATURES = ("_recency", "_age", "_all", *[f"_last{n}" for n in RECENT])
@@ -46,7 +47,8 @@ def purchase_propensity(clean: DataFrame, horizon: int = 30) -> DataFrame:
     """
     spark = clean.sparkSession
     days = clean.select("customer_id", calendar_day("sale_date").alias("day")).distinct()
-    last = clean.agg(F.max(calendar_day("sale_date"))).first()[0]
+    days = stored(days, fresh_dir(spark, "purchase-days"))  # training reads them many times
+    last = days.agg(F.max("day")).first()[0]
     if last is None:
         return spark.createDataFrame([], "customer_id string, score double, bought boolean")
     now, before = last - timedelta(days=horizon), last - timedelta(days=2 * horizon)
