@@ -14,6 +14,7 @@ from uriage.functions.values import cast_int_strict, line_amount, parse_datetime
 from uriage.operators.cleaning import drop_null_rows
 from uriage.operators.joins import lookup_columns
 from uriage.plans import sales as steps
+from uriage.sources.scratch import fresh_dir, stored
 
 
 def _versions(sales: DataFrame) -> DataFrame:
@@ -39,7 +40,8 @@ def month_close_restatement(sales: DataFrame, customers: DataFrame, products: Da
         "_current": F.col("_next").isNull(),
         "_late": F.coalesce(F.col("_first") >= close, F.lit(False)),
     }).drop("_next", "_first")
-    enriched = steps.clean_and_enrich(marked.filter("_closed OR _current"), customers, products)
+    counting = stored(marked.filter("_closed OR _current"), fresh_dir(sales.sparkSession, "month-close"))  # read several times
+    enriched = steps.clean_and_enrich(counting, customers, products)
     amount = lambda when: F.coalesce(F.sum(F.when(when, F.col("total_amount"))), F.lit(0)).cast("long")
     months = enriched.groupBy(year_month("sale_date").alias("sale_month")).agg(
         amount(F.col("_closed")).alias("closed_amount"),
@@ -64,8 +66,8 @@ def revenue_reconciliation(sales: DataFrame, customers: DataFrame, products: Dat
     lines = drop_null_rows(_versions(sales).withColumn("_latest", F.col("received_at") == latest), steps.COMPLETE_COLUMNS)
     buyers = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customers"))
     prices = products.groupBy("product_id").agg(F.collect_list("unit_price").alias("_prices"), F.count(F.lit(1)).alias("_products"))
-    found = lookup_columns(lines, prices, "product_id", ["_prices", "_products"], how="inner")
-    found = lookup_columns(found, buyers, "customer_id", ["_customers"], how="inner")
+    found = lookup_columns(lines, prices, "product_id", ["_prices", "_products"], how="inner", counted=sales)
+    found = lookup_columns(found, buyers, "customer_id", ["_customers"], how="inner", counted=sales)
     found = found.withColumn("_quantity", cast_int_strict("quantity"))
     amount = lambda price: line_amount(price, F.col("_quantity"), F.col("discount_rate"))
     found = found.withColumns({
