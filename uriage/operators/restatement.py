@@ -64,6 +64,7 @@ def revenue_reconciliation(sales: DataFrame, customers: DataFrame, products: Dat
     """
     latest = F.max("received_at").over(Window.partitionBy("sale_id"))
     lines = drop_null_rows(_versions(sales).withColumn("_latest", F.col("received_at") == latest), steps.COMPLETE_COLUMNS)
+    lines = stored(lines, fresh_dir(sales.sparkSession, "reconciled-lines"))  # read several times
     buyers = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_customers"))
     prices = products.groupBy("product_id").agg(F.collect_list("unit_price").alias("_prices"), F.count(F.lit(1)).alias("_products"))
     found = lookup_columns(lines, prices, "product_id", ["_prices", "_products"], how="inner", counted=sales)
