@@ -11,7 +11,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uriage.functions import checks
@@ -152,9 +151,9 @@ def test_hot_keys_are_looked_for_in_the_counted_table_and_change_no_row(spark):
 
 
 def test_failures_are_filtered_out_before_a_join_that_they_do_not_need(spark, monkeypatch):
-    plans = []
-    aggregate = DataFrame.agg
-    monkeypatch.setattr(DataFrame, "agg", lambda df, *c: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or aggregate(df, *c))
+    plans, kind = [], type(spark.range(1))
+    aggregate = kind.agg
+    monkeypatch.setattr(kind, "agg", lambda df, *c: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or aggregate(df, *c))
     rows = spark.range(5).withColumnRenamed("id", "k")
     with pytest.raises(ValueError, match="too large: 2 row"):
         checks.raise_if_any(rows.join(spark.range(9), F.col("k") == F.col("id")), {"too large": F.col("k") > 2})
