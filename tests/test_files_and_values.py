@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from uriage.functions import values
 from uriage.operators import analytics, identity, sketches
-from uriage.plans import batch_job
+from uriage.plans import batch_job, landing_jobs
 from uriage.sources import csv_files, landing, partitioned, scratch
 
 
@@ -149,3 +149,12 @@ def test_a_part_is_checked_for_its_mark_without_being_read_whole(spark, tmp_path
         assert [r.has_bom for r in csv_files.parts_start_with_bom(spark, str(tmp_path / "plain.csv")).collect()] == [False]
     finally:
         spark.conf.unset(limit)
+
+
+def test_many_small_drops_are_written_by_several_tasks(spark, tmp_path):
+    made_up = "'s' AS sale_id, 'c' AS customer_id, 'Aki' AS name, 'Pen' AS category, 1L AS quantity, timestamp_ntz'2024-05-01' AS sale_date, 5L AS total_amount"
+    rows = spark.range(64).selectExpr("concat('d', id) AS drop_id", *made_up.split(", "))
+    landing_jobs.write_drop_outputs(rows, str(tmp_path))
+    for output in ("sales_enriched", "customer_summary", "category_summary", "daily_sales"):
+        parts = [p.name.split("-")[1] for p in tmp_path.glob(f"drop_id=*/output={output}.csv/part-*.csv")]
+        assert len(parts) == 64 and len(set(parts)) > 1

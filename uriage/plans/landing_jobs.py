@@ -22,7 +22,7 @@ from uriage.functions.values import (
 from uriage.operators.cleaning import DEFAULT_EMAIL
 from uriage.sources import landing
 from uriage.sources.csv_files import write_csv
-from uriage.sources.scratch import fresh_dir
+from uriage.sources.scratch import fresh_dir, setting, stored
 from uriage.sources.tables import read_table
 
 CUSTOMER_COLUMNS = ("customer_id", "name", "email", "age", "prefecture", "registered_at")
@@ -75,15 +75,20 @@ def _per_drop_failures(df: DataFrame, condition, alias: str) -> DataFrame:
 
 
 def clean_drops(lines: DataFrame):
-    """Run the cleaning and enrichment steps on every readable drop separately, in one plan.
+    """Run the cleaning and enrichment steps on every readable drop separately, all drops together.
 
     Every join and aggregate is keyed by ``drop_id`` as well, so each drop
     sees only its own customers, products and median age. Returns
     ``(files, enriched, failures)``: the per-file status, the enriched rows
     of readable drops (``drop_id`` first) and one row per readable drop with
-    the number of failed conversions of each step.
+    the number of rows that each step failed to convert.
+
+    Parsed lines, file status and enriched rows are stored under the checkpoint folder, so each
+    is worked out once, though many steps read them.
     """
-    files = landing.file_status(lines)
+    work = fresh_dir(lines.sparkSession, "drops-work")
+    lines = stored(lines.select(*landing.FILE_KEYS, "line_no", "text", "fields"), f"{work}/lines")
+    files = stored(landing.file_status(lines), f"{work}/files")
     readable = files.filter("drop_ok").select("drop_id").distinct()
 
     def rows(name, columns):
@@ -116,29 +121,17 @@ def clean_drops(lines: DataFrame):
         "drop_id", F.col("product_id").alias("p_id"), "product_name", "category",
         F.col("unit_price").alias("unit_price_text"),
     )
-    kept = complete.alias("s").join(
-        cust.select("drop_id", "c_id").distinct().alias("c"),
-        (F.col("s.drop_id") == F.col("c.drop_id")) & F.col("s.customer_id").eqNullSafe(F.col("c.c_id")),
-        "left_semi",
-    ).alias("s").join(
-        prod.select("drop_id", "p_id").distinct().alias("p"),
-        (F.col("s.drop_id") == F.col("p.drop_id")) & F.col("s.product_id").eqNullSafe(F.col("p.p_id")),
-        "left_semi",
-    )
-    typed = kept.withColumns(
+    typed = complete.withColumns(
         {
             "quantity_value": _number("quantity"),
             "discount_value": _number("discount_rate"),
             "sale_ts": parse_datetime("sale_date"),
         }
     ).withColumn("quantity_int", cast_int_strict("quantity_value"))
-    sales_failures = _per_drop_failures(
-        typed,
-        _bad_number("quantity") | F.col("quantity_int").isNull() | parse_datetime_failed("sale_date", "sale_ts"),
-        "sales_failures",
-    )
+    sale_failed = _bad_number("quantity") | F.col("quantity_int").isNull() | parse_datetime_failed("sale_date", "sale_ts")
+    typed = typed.withColumn("sale_failed", sale_failed)
 
-    # Enrichment: the kept sales' keys exist, so the left lookups are inner joins on (drop, key).
+    # Enrichment: only sales whose keys exist are kept, so the lookups are inner joins on (drop, key).
     enriched = (
         typed.alias("s")
         .join(cust.alias("c"), (F.col("s.drop_id") == F.col("c.drop_id")) & F.col("s.customer_id").eqNullSafe(F.col("c.c_id")))
@@ -151,24 +144,24 @@ def clean_drops(lines: DataFrame):
             F.col("s.discount_value").alias("discount_rate"),
             "c.name", "c.prefecture", "p.product_name", "p.category",
             _number("p.unit_price_text").alias("unit_price"),
-            F.col("p.unit_price_text"),
+            F.col("p.unit_price_text"), "s.sale_failed",
         )
         .withColumn("total_amount", line_amount("unit_price", "quantity", "discount_rate"))
     )
-    enrich_failures = _per_drop_failures(
-        enriched,
-        _bad_number("unit_price_text") | F.col("discount_rate").isNull() | F.col("total_amount").isNull(),
-        "enrich_failures",
-    )
+    price_failed = _bad_number("unit_price_text") | F.col("discount_rate").isNull() | F.col("total_amount").isNull()
+    enriched = enriched.withColumn("price_failed", price_failed)
     enriched = enriched.withColumn("unit_price", F.col("unit_price").try_cast("long")).drop("unit_price_text")
+    enriched = stored(enriched, f"{work}/enriched")
+    row_failures = enriched.groupBy("drop_id").agg(
+        F.count_if("sale_failed").alias("sales_failures"), F.count_if("price_failed").alias("enrich_failures")
+    )
 
     failures = (
         readable.join(customer_failures, "drop_id", "left")
-        .join(sales_failures, "drop_id", "left")
-        .join(enrich_failures, "drop_id", "left")
+        .join(row_failures, "drop_id", "left")
         .fillna(0, subset=["customer_failures", "sales_failures", "enrich_failures"])
     )
-    return files, enriched, failures
+    return files, enriched.drop("sale_failed", "price_failed"), failures
 
 
 def drop_outcomes(files: DataFrame, enriched: DataFrame, failures: DataFrame) -> DataFrame:
@@ -198,13 +191,15 @@ def write_drop_outputs(enriched_ok: DataFrame, out_dir: str) -> None:
 
     Drop ``D`` has its own folder ``drop_id=D`` with a folder ``output=<file name>`` for each of the
     four; a drop that failed has none. Rows are dealt by drop before they are written, so a
-    small drop has one file for each output.
+    small drop has one file for each output. Creating files takes longest, so all cores share
+    the drops, however few bytes they hold.
     """
     base = out_dir.rstrip("/")
 
     def write(rows: DataFrame, name: str, order_by: list | None = None) -> None:
         dealt = rows.withColumn("output", F.lit(name)).hint("rebalance", "drop_id")
-        write_csv(dealt, base, partition_by=["drop_id", "output"], order_by=order_by)
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+            write_csv(dealt, base, partition_by=["drop_id", "output"], order_by=order_by)
 
     write(enriched_ok, "sales_enriched.csv")
     customer = (
@@ -233,18 +228,12 @@ def etl_per_drop(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """Run the whole job on every landing drop separately; write ok drops' outputs; report each drop.
 
     Outputs go to ``out_dir`` (a fresh folder under the checkpoint folder when
-    not given). The enriched rows of every readable drop are computed once and
-    stored in a work folder under the checkpoint folder, so the outcome table
-    and the four outputs read them back instead of re-parsing the lines, and a
-    lost executor never forces the parse to run again.
+    not given). The outcome table and the four outputs read stored rows instead of
+    re-parsing the lines, and a lost executor never forces the parse to run again.
     """
     target = (out_dir or fresh_dir(spark, "drops")).rstrip("/")
-    work = fresh_dir(spark, "drops-work")
     files, enriched, failures = clean_drops(_lines(spark, folder))
-    enriched.write.mode("overwrite").parquet(f"{work}/enriched")
-    stored = spark.read.parquet(f"{work}/enriched")
-    drop_outcomes(files, stored, failures).write.mode("overwrite").parquet(f"{work}/outcomes")
-    outcomes = spark.read.parquet(f"{work}/outcomes")
+    outcomes = stored(drop_outcomes(files, enriched, failures), fresh_dir(spark, "drop-outcomes"))
     ok = outcomes.filter(F.col("status") == "ok").select("drop_id")
-    write_drop_outputs(stored.join(ok, "drop_id", "left_semi"), target)
+    write_drop_outputs(enriched.join(ok, "drop_id", "left_semi"), target)
     return outcomes

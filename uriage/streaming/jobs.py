@@ -170,11 +170,9 @@ def stream_landing_drops(
         S.append_batch_folder(spark.read.parquet(staged).filter("NOT complete").drop("complete"), waiting, batch_id)
         ready = spark.read.parquet(staged).filter("complete").drop("complete")
         files, enriched, failures = landing_jobs.clean_drops(landing.landing_lines(ready))
-        enriched.write.mode("overwrite").parquet(f"{staged}-enriched")
-        stored = spark.read.parquet(f"{staged}-enriched")
-        S.append_batch_folder(landing_jobs.drop_outcomes(files, stored, failures), outcomes, batch_id)
+        S.append_batch_folder(landing_jobs.drop_outcomes(files, enriched, failures), outcomes, batch_id)
         ok = spark.read.parquet(f"{outcomes}/batch={batch_id}").filter(F.col("status") == "ok").select("drop_id")
-        landing_jobs.write_drop_outputs(stored.join(ok, "drop_id", "left_semi"), f"{out}/outputs")
+        landing_jobs.write_drop_outputs(enriched.join(ok, "drop_id", "left_semi"), f"{out}/outputs")
         if stop_in_batch is not None and batch_id == stop_in_batch:
             raise S.StopRequested(f"stopped in batch {batch_id}")
 
