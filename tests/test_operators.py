@@ -158,3 +158,11 @@ def test_failures_are_filtered_out_before_a_join_that_they_do_not_need(spark, mo
     with pytest.raises(ValueError, match="too large: 2 row"):
         checks.raise_if_any(rows.join(spark.range(9), F.col("k") == F.col("id")), {"too large": F.col("k") > 2})
     assert plans[0].index("Join") < plans[0].index("> 2")
+
+
+def test_a_large_dimension_is_joined_plainly_when_no_key_is_hot(spark):
+    fact = spark.createDataFrame([(f"k{i % 50}", i) for i in range(200)] + [(None, -1)], "k string, i int")
+    dim = spark.createDataFrame([(f"k{i}", i) for i in range(50)] + [(None, 99)], "k string, v int")
+    joined = joins.keyed_join(fact, dim, "k", "inner", max_rows=0, rows_per_bucket=100)
+    assert "_salt" not in joined._jdf.queryExecution().analyzed().toString()
+    assert sorted(r.v for r in joined.collect()) == sorted([i for i in range(50)] * 4 + [99])

@@ -11,6 +11,7 @@ from collections import defaultdict
 
 import pytest
 
+from uriage.plans import sales as steps
 from uriage.streaming import jobs, sales_streams
 
 SCHEMA = "sale_id string, customer_id string, product_id string, quantity double, sale_date string, discount_rate double, received_at timestamp_ntz"
@@ -85,6 +86,17 @@ def test_kept_row_without_price_stops_the_stream_with_value_error(spark, tmp_pat
         raise AssertionError("expected ValueError")
 
 
+def test_a_batch_is_checked_and_written_in_one_pass_and_a_bad_one_leaves_no_rows(spark, tmp_path, monkeypatch):
+    source, tables = _setup(spark, tmp_path)
+    monkeypatch.setattr(steps, "raise_if_any", lambda *_: pytest.fail("a pass of its own"))
+    assert jobs.stream_enriched_append(spark, source, tables, str(tmp_path / "good")).count() == len(_kept())
+    bad = [("s9", "c1", "p1", 1.0, "soon", 0.0, dt.datetime(2024, 5, 4, 9))]
+    spark.createDataFrame(bad, SCHEMA).coalesce(1).write.parquet(f"{source}/0009")
+    with pytest.raises(ValueError, match="sale_date unreadable"):
+        jobs.stream_enriched_append(spark, source, tables, str(tmp_path / "good"))
+    assert sales_streams.read_appended(spark, str(tmp_path / "good" / "sink")).count() == len(_kept())
+
+
 # Received day, sale day and quantity of made-up lines; the allowance is seven days.
 RECEIVED = [
     [(1, "2024-05-01", 1), (1, "2024-04-01", 1)],  # nothing is late on the first day

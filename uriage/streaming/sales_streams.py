@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
+from uriage.functions.checks import failure_of
 from uriage.functions.values import calendar_day
 from uriage.operators import audit
 from uriage.plans import sales as steps
@@ -53,16 +54,12 @@ def run_until_caught_up(stream: DataFrame, on_batch: BatchFn, checkpoint: str) -
     errors: list[BaseException] = []
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
-        # A batch is read more than once (validation, then the write), so it
-        # is cached for the duration of the batch only.
-        batch.persist()
         try:
             on_batch(batch, batch_id)
         except BaseException as exc:
-            errors.append(exc)
+            failure = failure_of(exc)
+            errors.append(ValueError(failure) if failure else exc)
             raise
-        finally:
-            batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(guarded)
@@ -92,8 +89,11 @@ def read_appended(spark: SparkSession, sink: str, before: int | None = None) ->
 
 
 def enriched_batch(batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Clean, enrich and price one batch exactly as the batch job; bad kept rows raise ``ValueError``."""
-    return steps.clean_and_enrich(batch, customers, products, validate=True)
+    """Clean, enrich and price one batch exactly as the batch job.
+
+    Bad kept rows stop the job that writes the batch, before any of its rows are visible; the stream raises ``ValueError``.
+    """
+    return steps.clean_and_enrich(batch, customers, products, on_use=True)
 
 
 def enrich_to_append_sink(
