@@ -8,6 +8,8 @@ and a group holding a third of all rows costs no more shuffle than any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def heavy_hitters(clean: DataFrame, key: str = "product_id", min_share: float =
     return counts.filter(F.col("est_lines") >= F.lit(min_share * total)).select(key, F.col("est_lines").cast("long"))
 
 
-def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17, by: Sequence[str] | None = None) -> DataFrame:
     """A Bernoulli sample of ``fraction`` of every stratum, reproducible for a seed.
 
     Every row is kept independently with probability ``fraction``, so each
@@ -68,7 +70,8 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 17) ->
     per-stratum sort or a driver-side list of strata; a stratum holding most
     rows is sampled in parallel like any other. The draw is a hash of the seed
     and the row's values, so it stays the same however the rows are partitioned;
-    rows equal in every column are kept or left together.
+    rows equal in every column are kept or left together. With ``by`` only those columns decide. If
+    they come from one table of a join, Spark draws before it joins and shuffles no more than the sample.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in by or df.columns]), 11) / F.lit(float(1 << 53))
     return df.filter(draw < F.lit(fraction))
