@@ -35,3 +35,9 @@ def test_sample_is_drawn_before_the_joins(spark, folder):
     plan = _optimized(sample)
     assert plan.rindex("Join") < plan.index("xxhash64")
     assert 10 <= sample.count() <= 70
+
+
+def test_recommendations_clean_the_lines_once(spark, folder):
+    offers = analytics_jobs.product_recommendations(spark, folder)
+    assert not [f for f in offers.inputFiles() if "purchases.parquet" in f]
+    assert offers.count() == 400

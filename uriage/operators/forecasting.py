@@ -53,7 +53,6 @@ def recommend_products(train: DataFrame, k: int = 10, min_repeat: int | None = N
     for the ``k`` places, ahead of products the customer never bought.
     """
     valid = train.filter(F.col("product_id").isNotNull())
-    mine = valid.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("_mine"))
     top = popular_products(train, k)
     # The top list has at most ``k`` rows, so it is attached to every customer as a literal array.
     top_rows = top.orderBy("pop_rank").collect()
@@ -64,6 +63,9 @@ def recommend_products(train: DataFrame, k: int = 10, min_repeat: int | None = N
     candidates = customers.select("customer_id", F.explode(offers).alias("_c")).select(
         "customer_id", F.col("_c.product_id").alias("product_id"), F.col("_c._pop").alias("_pop")
     )
+    # Without ``min_repeat``, lines of products that nobody is offered decide nothing.
+    own = valid if min_repeat is not None else valid.filter(F.col("product_id").isin([r.product_id for r in top_rows]))
+    mine = own.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("_mine"))
     if min_repeat is not None:
         popularity = valid.groupBy("product_id").agg(F.count(F.lit(1)).alias("_pop"))
         habits = mine.filter(F.col("_mine") >= min_repeat).join(popularity, "product_id").select("customer_id", "product_id", "_pop")
