@@ -41,3 +41,9 @@ def test_recommendations_clean_the_lines_once(spark, folder):
     offers = analytics_jobs.product_recommendations(spark, folder)
     assert not [f for f in offers.inputFiles() if "purchases.parquet" in f]
     assert offers.count() == 400
+
+
+def test_lines_are_dealt_in_limited_pieces_before_days_are_counted(spark, folder):
+    days = analytics_jobs.distinct_customers_per_day(spark, folder)
+    assert "RebalancePartitions" in _optimized(days)
+    assert {(r["buyers"] > 1, r["sales"] == r["distinct_sales"]) for r in days.collect()} == {(True, True)}
