@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from uriage.plans import analytics_jobs
+from uriage.plans import analytics_jobs, revenue_jobs
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +47,9 @@ def test_lines_are_dealt_in_limited_pieces_before_days_are_counted(spark, folder
     days = analytics_jobs.distinct_customers_per_day(spark, folder)
     assert "RebalancePartitions" in _optimized(days)
     assert {(r["buyers"] > 1, r["sales"] == r["distinct_sales"]) for r in days.collect()} == {(True, True)}
+
+
+def test_lines_are_dealt_in_limited_pieces_before_repeats_are_looked_for(spark, folder):
+    rates = revenue_jobs.repeat_purchase_rate(spark, folder)
+    assert "RebalancePartitions" in _optimized(rates)
+    assert {r["category"]: r["buyers"] for r in rates.collect()} == {"k0": 40, "k1": 40}

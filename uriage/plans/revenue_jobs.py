@@ -49,10 +49,12 @@ GROUP BY c.channel, c.store_id"""
 def repeat_purchase_rate(spark: SparkSession, folder: str, within_days: int = 90) -> DataFrame:
     """Per category, the share of buyers who buy the same product again within ``within_days`` days.
 
-    Lines are reduced to days first, so a customer with very many purchases is few rows.
+    Lines are reduced to days first, so a customer with very many purchases is few rows. They are
+    dealt in pieces of limited size before that, since a task that reduces them holds all its days.
     """
     bought = enriched_sales(spark, folder).filter("category IS NOT NULL AND quantity >= 0")
-    days = bought.select("category", "customer_id", "product_id", calendar_day("sale_date").alias("day")).distinct()
+    lines = bought.select("category", "customer_id", "product_id", calendar_day("sale_date").alias("day"))
+    days = lines.hint("rebalance", "customer_id", "product_id", "day").distinct()
     before = F.lag("day").over(Window.partitionBy("category", "customer_id", "product_id").orderBy("day"))
     again = days.withColumn("again", F.coalesce(F.datediff("day", before) <= within_days, F.lit(False)))
     buyers = again.groupBy("category", "customer_id").agg(F.max("again").alias("again"))
